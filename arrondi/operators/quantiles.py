@@ -188,3 +188,58 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
         c = left[k].eqNullSafe(r[f"__k_{k}"])
         cond = c if cond is None else cond & c
     return left.join(r, cond, how).drop(*[f"__k_{k}" for k in keys])
+
+
+# Probability grid of the approximate pass that brackets an arbitrary rank.
+_RANK_GRID = 1000
+
+
+def values_at_ranks(
+    df: DataFrame,
+    value: str,
+    targets: DataFrame,
+    by: Sequence[str] = (),
+    accuracy: int = DEFAULT_ACCURACY,
+    exact_below: int = EXACT_BELOW,
+) -> DataFrame:
+    """The value at a 0-based rank of each group's sorted non-null values.
+
+    ``targets`` holds ``by`` columns and a ``rank`` column (one or more ranks per
+    group). The approximate pass evaluates a fixed grid of probabilities, from which
+    each rank's bracket is read; the exact pass is the same histogram as for
+    quantiles. Returns ``(by..., rank, value)``; ranks outside ``[0, n)`` get null.
+    """
+    by = list(by)
+    vals = df.select(*by, F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
+    grid = [i / _RANK_GRID for i in range(_RANK_GRID + 1)]
+    stats = vals.groupBy(*by).agg(
+        F.count("*").alias("n"), F.min("v").alias("vmin"), F.max("v").alias("vmax"),
+        F.percentile_approx("v", grid, accuracy).alias("approx"),
+    )
+    margin = 3.0 / accuracy
+    t = targets.select(*by, F.col("rank").cast("long").alias("rank"))
+    frac = F.col("rank") / F.col("n")
+    lo_i = F.greatest(F.floor((frac - F.lit(margin)) * _RANK_GRID), F.lit(0)).cast("int")
+    hi_i = F.least(F.ceil((frac + F.lit(margin)) * _RANK_GRID), F.lit(_RANK_GRID)).cast("int")
+    small = F.col("n") <= F.lit(exact_below)
+    bounds = join_null_safe(t, stats, by, "inner").where((F.col("rank") >= 0) & (F.col("rank") < F.col("n"))).select(
+        *by, "rank",
+        F.when(small | (lo_i <= 0), F.col("vmin")).otherwise(F.element_at("approx", lo_i + 1)).alias("lo_bound"),
+        F.when(small | (hi_i >= _RANK_GRID), F.col("vmax")).otherwise(F.element_at("approx", hi_i + 1)).alias("hi_bound"),
+    )
+    b = broadcast_if_small(cut_lineage(bounds).withColumnsRenamed({k: f"__k_{k}" for k in by}))
+    cond = F.lit(True)
+    for k in by:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"__k_{k}"))
+    joined = vals.join(b, cond).drop(*[f"__k_{k}" for k in by])
+    side = F.when(F.col("v") < F.col("lo_bound"), 0).when(F.col("v") > F.col("hi_bound"), 2).otherwise(1)
+    hist = (
+        joined.withColumn("side", side).withColumn("v_in", F.when(F.col("side") == 1, F.col("v")))
+        .groupBy(*by, "rank", "side", "v_in").agg(F.count("*").alias("cnt"))
+    )
+    w = Window.partitionBy(*by, "rank").orderBy("side", "v_in").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    hist = hist.withColumn("cum", F.sum("cnt").over(w))
+    hit = (F.col("side") == 1) & (F.col("cum") - F.col("cnt") <= F.col("rank")) & (F.col("rank") < F.col("cum"))
+    picked = hist.groupBy(*by, "rank").agg(F.max(F.when(hit, F.col("v_in"))).alias("value"))
+    checked = F.when(F.col("value").isNull(), F.raise_error(F.lit("rank bracket missed its rank"))).otherwise(F.col("value"))
+    return picked.select(*by, "rank", checked.alias("value"))
