@@ -265,6 +265,6 @@ per AS (
   SELECT cols.column_name, (SELECT count(*) FROM mutations) - coalesce(present.n, 0) AS null_count
   FROM cols LEFT JOIN present USING (column_name)
 )
-SELECT column_name, null_count FROM per
-UNION ALL SELECT 'total', sum(null_count) FROM per
+SELECT column_name, CAST(null_count AS BIGINT) AS null_count FROM per
+UNION ALL SELECT 'total', CAST(sum(null_count) AS BIGINT) FROM per
 """
