@@ -1,6 +1,7 @@
 """Geographic k-means: fitting with restarts, nearest-centroid assignment and summaries.
 
-Fitting uses Spark ML's distributed ``KMeans`` once per restart seed and keeps the
+Fitting uses Spark ML's distributed ``KMeans`` once per restart seed, the restarts
+submitted concurrently over one persisted copy of the positions, and keeps the
 restart with the lowest inertia. Clusters are renumbered by centroid
 ``(longitude, latitude)`` so ids do not depend on the seed. Assignment reads the
 centroids from one broadcast row and picks the nearest with ``array_min``, so it
@@ -79,7 +80,7 @@ def fit_geo_clusters(
     seed: int = 42,
     lon: str = "longitude",
     lat: str = "latitude",
-    parallelism: int = 4,
+    parallelism: int = 10,
 ) -> tuple[DataFrame, KMeansModel, float]:
     """Euclidean k-means on raw degrees with ``n_init`` seeded restarts.
 

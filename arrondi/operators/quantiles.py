@@ -27,6 +27,14 @@ from arrondi.session import broadcast_if_small, cut_lineage
 
 DEFAULT_ACCURACY = 10_000
 EXACT_BELOW = 10_000
+# Largest group, in values, that Spark's exact percentile may hold in one buffer.
+DIRECT_GROUP_LIMIT = 1_000_000
+
+
+def largest_group(long: DataFrame, keys: Sequence[str]) -> int:
+    """Number of values in the largest group (one small aggregate)."""
+    row = long.groupBy(*keys).agg(F.count("*").alias("n")).agg(F.max("n").alias("m")).first()
+    return int(row["m"] or 0)
 
 
 def _value_map(values: Mapping[str, Column] | Sequence[str] | str) -> dict[str, Column]:
@@ -51,6 +59,7 @@ def quantiles_long(
     by: Sequence[str] = (),
     accuracy: int = DEFAULT_ACCURACY,
     exact_below: int = EXACT_BELOW,
+    direct_limit: int = DIRECT_GROUP_LIMIT,
 ) -> DataFrame:
     """Exact, linearly interpolated quantiles as ``(by..., measure, prob, value, n)`` rows.
 
@@ -61,6 +70,11 @@ def quantiles_long(
     by = list(by)
     keys = by + ["measure"]
     long = long_values(df, values, by)
+    if largest_group(long, keys) <= direct_limit:
+        qs = [float(p) for p in probs]
+        direct = long.groupBy(*keys).agg(F.percentile("v", qs).alias("__q"), F.count("*").alias("n"))
+        pairs = F.arrays_zip(F.array(*[F.lit(p) for p in qs]).alias("prob"), F.col("__q").alias("value"))
+        return direct.select(*keys, F.inline(pairs), "n").select(*keys, "prob", "value", "n")
     margin = 3.0 / accuracy
     bracket_probs: list[float] = []
     spec = []
@@ -201,23 +215,31 @@ def values_at_ranks(
     by: Sequence[str] = (),
     accuracy: int = DEFAULT_ACCURACY,
     exact_below: int = EXACT_BELOW,
+    direct_limit: int = DIRECT_GROUP_LIMIT,
 ) -> DataFrame:
     """The value at a 0-based rank of each group's sorted non-null values.
 
     ``targets`` holds ``by`` columns and a ``rank`` column (one or more ranks per
     group). The approximate pass evaluates a fixed grid of probabilities, from which
     each rank's bracket is read; the exact pass is the same histogram as for
-    quantiles. Returns ``(by..., rank, value)``; ranks outside ``[0, n)`` get null.
+    quantiles. When no group exceeds ``direct_limit`` values, each group's sorted
+    values are gathered and indexed instead. Returns ``(by..., rank, value)``; ranks outside ``[0, n)`` get null.
     """
     by = list(by)
     vals = df.select(*by, F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
+    t = targets.select(*by, F.col("rank").cast("long").alias("rank"))
+    if largest_group(vals, by) <= direct_limit:
+        sorted_vals = vals.groupBy(*by).agg(F.sort_array(F.collect_list("v")).alias("__vs"))
+        hit = join_null_safe(t, sorted_vals, by, "inner").where(
+            (F.col("rank") >= 0) & (F.col("rank") < F.size("__vs"))
+        )
+        return hit.select(*by, "rank", F.element_at("__vs", (F.col("rank") + 1).cast("int")).alias("value"))
     grid = [i / _RANK_GRID for i in range(_RANK_GRID + 1)]
     stats = vals.groupBy(*by).agg(
         F.count("*").alias("n"), F.min("v").alias("vmin"), F.max("v").alias("vmax"),
         F.percentile_approx("v", grid, accuracy).alias("approx"),
     )
     margin = 3.0 / accuracy
-    t = targets.select(*by, F.col("rank").cast("long").alias("rank"))
     frac = F.col("rank") / F.col("n")
     lo_i = F.greatest(F.floor((frac - F.lit(margin)) * _RANK_GRID), F.lit(0)).cast("int")
     hi_i = F.least(F.ceil((frac + F.lit(margin)) * _RANK_GRID), F.lit(_RANK_GRID)).cast("int")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from arrondi.session import work_path
 
 _TABLES: dict[tuple[str, str, str], str] = {}
+_STATE: dict[tuple[str, str, str], dict[str, str]] = {}
 
 
 def stored(spark: SparkSession, name: str, base_dir: str, build: Callable[[], DataFrame]) -> DataFrame:
@@ -28,8 +29,17 @@ def stored(spark: SparkSession, name: str, base_dir: str, build: Callable[[], Da
     return spark.read.parquet(path)
 
 
+def remembered_state(spark: SparkSession, name: str, base_dir: str, build: Callable[[], dict[str, str]]) -> dict[str, str]:
+    """Fitted state (a name-to-location map) built once per session and input folder."""
+    key = (spark.sparkContext.applicationId, name, base_dir)
+    if key not in _STATE:
+        _STATE[key] = build()
+    return dict(_STATE[key])
+
+
 def forget(spark: SparkSession) -> None:
-    """Forget the tables remembered for this session, so the next read rebuilds them."""
+    """Forget the tables and fitted state remembered for this session, so the next use rebuilds them."""
     app = spark.sparkContext.applicationId
-    for key in [k for k in _TABLES if k[0] == app]:
-        del _TABLES[key]
+    for store in (_TABLES, _STATE):
+        for key in [k for k in store if k[0] == app]:
+            del store[key]

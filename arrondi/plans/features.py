@@ -19,7 +19,7 @@ from arrondi.operators.panel import PANEL_KEYS, market_activity, monthly_mean_pa
 from arrondi.operators.splits import chronological_split as split_by_date
 from arrondi.operators.splits import expanding_folds, stratified_split as split_stratified
 from arrondi.operators.stations import STATION_COLUMNS, attach_group_stats, fill_from_train_mean, group_stats, relative_to_group
-from arrondi.plans.cache import stored
+from arrondi.plans.cache import remembered_state, stored
 from arrondi.plans.sales import CLEAN_SALES_SQL, clean_sales_table
 from arrondi.plans.spatial import ENRICH_SALES_SQL, enriched_sales_table
 from arrondi.session import work_path
@@ -30,11 +30,17 @@ N_RESTARTS = 10
 MAX_ITER = 300
 SEED = 42
 
-_FITTED: dict[tuple[str, str], dict[str, str]] = {}
+def _fit_centroids(spark: SparkSession, base_dir: str) -> dict[str, str]:
+    centroids, model, _ = fit_geo_clusters(clean_sales_table(spark, base_dir), N_CLUSTERS, N_RESTARTS, MAX_ITER, SEED)
+    folder = work_path(spark, "geo_kmeans")
+    model.write().save(os.path.join(folder, "model"))
+    centroids.write.parquet(os.path.join(folder, "centroids"))
+    return {"centroids": os.path.join(folder, "centroids"), "kmeans_model": os.path.join(folder, "model")}
 
 
-def _key(spark: SparkSession, base_dir: str) -> tuple[str, str]:
-    return (spark.sparkContext.applicationId, base_dir)
+def geo_centroids_state(spark: SparkSession, base_dir: str) -> dict[str, str]:
+    """Locations of the fitted k-means model and its renumbered centroid table."""
+    return remembered_state(spark, "geo_kmeans", base_dir, lambda: _fit_centroids(spark, base_dir))
 
 
 def geo_centroids(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -42,20 +48,7 @@ def geo_centroids(spark: SparkSession, base_dir: str) -> DataFrame:
 
     The winning Spark ML model is saved beside its centroid table.
     """
-    state = _FITTED.setdefault(_key(spark, base_dir), {})
-    if "centroids" not in state:
-        centroids, model, _ = fit_geo_clusters(clean_sales_table(spark, base_dir), N_CLUSTERS, N_RESTARTS, MAX_ITER, SEED)
-        folder = work_path(spark, "geo_kmeans")
-        model.write().save(os.path.join(folder, "model"))
-        centroids.write.parquet(os.path.join(folder, "centroids"))
-        state["centroids"] = os.path.join(folder, "centroids")
-        state["kmeans_model"] = os.path.join(folder, "model")
-    return spark.read.parquet(state["centroids"])
-
-
-def fitted_paths(spark: SparkSession, base_dir: str) -> dict[str, str]:
-    """Locations of the fitted state written during this session."""
-    return dict(_FITTED.get(_key(spark, base_dir), {}))
+    return spark.read.parquet(geo_centroids_state(spark, base_dir)["centroids"])
 
 
 def clustered_sales_table(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -189,20 +182,27 @@ def build_panel_features(spark: SparkSession, base_dir: str) -> DataFrame:
     written next to the panel so scoring can reuse it without refitting.
     """
     panel = forest_panel(spark, base_dir)
-    state = _FITTED.setdefault(_key(spark, base_dir), {})
-    if "start" not in state:
-        folder = work_path(spark, "panel_state")
-        clean = clean_sales_table(spark, base_dir)
-        clean.agg(F.min("date_mutation").alias("start_date")).crossJoin(
-            spark.createDataFrame([CITY_CENTRE], "centre_longitude double, centre_latitude double")
-        ).write.parquet(os.path.join(folder, "start_and_centre"))
-        station_statistics_table(spark, base_dir).write.parquet(os.path.join(folder, "station_statistics"))
-        state["start"] = os.path.join(folder, "start_and_centre")
-        state["station_statistics"] = os.path.join(folder, "station_statistics")
+    panel_state(spark, base_dir)
     geo_centroids(spark, base_dir)
     return panel
 
 
+def _write_panel_state(spark: SparkSession, base_dir: str) -> dict[str, str]:
+    folder = work_path(spark, "panel_state")
+    clean = clean_sales_table(spark, base_dir)
+    clean.agg(F.min("date_mutation").alias("start_date")).crossJoin(
+        spark.createDataFrame([CITY_CENTRE], "centre_longitude double, centre_latitude double")
+    ).write.parquet(os.path.join(folder, "start_and_centre"))
+    station_statistics_table(spark, base_dir).write.parquet(os.path.join(folder, "station_statistics"))
+    return {"start_and_centre": os.path.join(folder, "start_and_centre"),
+            "station_statistics": os.path.join(folder, "station_statistics")}
+
+
+def panel_state(spark: SparkSession, base_dir: str) -> dict[str, str]:
+    """Locations of the panel's fitted state: start date, city centre and station statistics."""
+    return remembered_state(spark, "panel_state", base_dir, lambda: _write_panel_state(spark, base_dir))
+
+
 def monthly_mean_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Means of unit price, rooms, area, value and position per postal code and month label."""
     return mean_panel(clean_sales_table(spark, base_dir))

@@ -43,14 +43,18 @@ def work_path(spark: SparkSession, name: str) -> str:
     return os.path.join(root, "work", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the reliable checkpoint folder and drop its lineage.
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
-    Used in iterative operators (tree levels, k-means restarts, widening searches)
-    so that a lost executor recomputes from the last checkpoint, not from the scan.
+    Used in iterative operators (tree levels, clustering rounds, widening searches)
+    and for small lookup tables read several times, so a lost executor recomputes
+    from the written table rather than from the scan. One job computes the plan;
+    a reliable RDD checkpoint would compute it twice.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = work_path(spark, name)
+    df.write.mode("error").parquet(path)
+    return spark.read.parquet(path)
 
 
 def row_count_at_most(df: DataFrame, limit: int) -> bool:
