@@ -95,9 +95,9 @@ class Preprocessor:
             out[f] = (expr - F.lit(mean)) / F.lit(scale)
         return out
 
-    def transform(self, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """``keep`` columns plus every feature, filled and scaled, under its own name."""
-        return df.select(*keep, *[v.alias(k) for k, v in self.scaled().items()])
+    def transform(self, df: DataFrame, keep: Sequence[str] = (), prefix: str = "num__") -> DataFrame:
+        """``keep`` columns plus every feature, filled and scaled, named ``prefix + feature``."""
+        return df.select(*keep, *[v.alias(prefix + k) for k, v in self.scaled().items()])
 
     def long(self, df: DataFrame, keys: Sequence[str], prefix: str = "num__") -> DataFrame:
         """One row per input row and feature: ``feature`` (prefixed), ``position`` and scaled ``value``."""

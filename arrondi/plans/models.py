@@ -153,7 +153,8 @@ def _fit_forest(spark: SparkSession, base_dir: str, name: str, n_trees: int, par
     folder = work_path(spark, name)
     table = node_table(nodes, MODEL_FEATURES, model_id=0)
     prepared = pre.transform(model_panel(spark, base_dir), keep=[*KEYS, TARGET])
-    pred = score_forests(prepared, table, MODEL_FEATURES, KEYS, root=1).join(
+    inputs = {f: F.col("num__" + f) for f in MODEL_FEATURES}
+    pred = score_forests(prepared, table, inputs, KEYS, root=1).join(
         prepared.select(*KEYS, F.col(TARGET).alias("actual")), KEYS)
     state = panel_state(spark, base_dir)
     save_bundle(spark, os.path.join(folder, "bundle"), {
