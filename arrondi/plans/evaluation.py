@@ -270,3 +270,40 @@ FROM (
   FROM ({TEST_RESIDUALS_SQL}) r JOIN model_catalog USING (model_id)
 )
 """
+
+
+def mean_panel_app_report(spark: SparkSession, base_dir: str, zones: Sequence[int] = DEFAULT_ZONES,
+                          years: Sequence[int] = DEFAULT_YEARS, max_abs_pct_error: float = 100.0) -> DataFrame:
+    """The first dashboard's tables as one long report.
+
+    Mean panel cells of clean sales are split 75/25 by postal code (seeded); the
+    prediction of a cell is its postal code's mean unit price over training cells,
+    reported under the newest readable model family of the catalog that the dashboard
+    shows. Headline metrics per split come before filtering; per-zone errors after.
+    Rows: ``report`` (``metrics`` or ``by_zone``), the model family, split, postal code,
+    row count, MAE, RMSE and R2 (R2 only for ``metrics``).
+    """
+    from arrondi.operators.forests import pick_bundles
+    from arrondi.plans.features import monthly_mean_panel, stratified_split
+
+    cells = monthly_mean_panel(spark, base_dir).join(stratified_split(spark, base_dir), ["code_postal", "annee_mois"])
+    zone_mean = cells.where(F.col("split") == "train").groupBy("code_postal").agg(
+        F.avg("price_per_sqrtm").alias("predicted_price_m2"))
+    chosen = pick_bundles(read_table(spark, base_dir, "model_catalog")).where("available").agg(
+        F.max_by("model_name", "model_id").alias("model_name"))
+    scored = cells.join(F.broadcast(zone_mean), "code_postal", "left").select(
+        "code_postal", "split", F.substring("annee_mois", 1, 4).cast("int").alias("year"),
+        F.col("price_per_sqrtm").alias("actual_price_m2"), "predicted_price_m2",
+    )
+    from arrondi.functions.columns import residual_columns
+
+    res = scored.where(F.col("predicted_price_m2").isNotNull()).withColumns(residual_columns())
+    headline = ev.regression_metrics(res, ["split"]).select(
+        F.lit("metrics").alias("report"), "split", F.lit(None).cast("int").alias("code_postal"), "n_rows", "mae",
+        "rmse", "r2")
+    kept = ev.filter_results(res, zones, years, max_abs_pct_error).where(F.col("split") == "test")
+    by_zone = ev.regression_metrics(kept, ["code_postal"]).select(
+        F.lit("by_zone").alias("report"), F.lit("test").alias("split"), "code_postal", "n_rows", "mae", "rmse",
+        F.lit(None).cast("double").alias("r2"))
+    return headline.unionByName(by_zone).crossJoin(F.broadcast(chosen)).select(
+        "report", "model_name", "split", "code_postal", "n_rows", "mae", "rmse", "r2")
