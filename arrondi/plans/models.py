@@ -208,14 +208,14 @@ def save_model_bundle(spark: SparkSession, base_dir: str) -> DataFrame:
 def _boost_frame(spark: SparkSession, base_dir: str) -> DataFrame:
     panel = model_panel(spark, base_dir)
     return panel.select(*KEYS, F.col(TARGET).cast("double").alias("label"),
-                        *[F.col(c).cast("double").alias(c) for c in BOOST_NUMERIC],
+                        *[F.col(c).cast("double").alias(f"num__{c}") for c in BOOST_NUMERIC],
                         *[F.col(c).cast("string").alias(f"{c}_text") for c in BOOST_CATEGORIES])
 
 
 def _boost_pipeline(train: DataFrame, max_iter: int, rate: float, depth: int, seed: int):
     indexers = [StringIndexer(inputCol=f"{c}_text", outputCol=f"{c}_index", stringOrderType="alphabetAsc",
                               handleInvalid="keep") for c in BOOST_CATEGORIES]
-    assembler = VectorAssembler(inputCols=[*BOOST_NUMERIC, *[f"{c}_index" for c in BOOST_CATEGORIES]],
+    assembler = VectorAssembler(inputCols=[*[f"num__{c}" for c in BOOST_NUMERIC], *[f"{c}_index" for c in BOOST_CATEGORIES]],
                                 outputCol="features", handleInvalid="keep")
     gbt = GBTRegressor(labelCol="label", featuresCol="features", maxIter=max_iter, stepSize=rate, maxDepth=depth,
                        seed=seed, maxBins=64)
