@@ -333,3 +333,78 @@ def cut_folds(train: DataFrame, k: int) -> list[tuple[DataFrame, DataFrame]]:
         out.append((fold.where(F.col("role") == "train").drop("fold", "role"),
                     fold.where(F.col("role") == "validate").drop("fold", "role")))
     return out
+
+
+# ---------------------------------------------------------------------------
+# Forest grid search
+# ---------------------------------------------------------------------------
+
+# The forest grid, in the order that breaks ties.
+GRID_TREES = (200, 250, 300)
+GRID_DEPTHS = (25, 30, 35)
+GRID_LEAVES = (1, 2, 3)
+GRID_SPLITS = (15, 20, 25)
+
+
+def tune_forest_grid_search(spark: SparkSession, base_dir: str, n_splits: int = 5, seed: int = 42) -> DataFrame:
+    """Mean validation MAE of every grid setting over expanding time folds, best marked,
+    and a refit of the best setting on all training cells (saved as a bundle)."""
+    from arrondi.models.tuning import pack_paths_table, stopped_values
+
+    pre = preprocessor(spark, base_dir, MODEL_FEATURES)
+    rows = _tree_rows(train_cells(spark, base_dir), pre, scaled=True)
+    rows = rows.select("rid", "y", "x")
+    n = rows.count()
+    size = n // (n_splits + 1)
+    per_forest = max(GRID_TREES)
+    weights, leaf_of = [], {}
+    for fold in range(n_splits):
+        start = n - (n_splits - fold) * size
+        drawn = draw_weights(rows.where(F.col("rid") < start).select(F.col("rid").alias("position")), per_forest, seed)
+        for li, leaf in enumerate(GRID_LEAVES):
+            group = fold * len(GRID_LEAVES) + li
+            for t in range(per_forest):
+                leaf_of[group * per_forest + t] = leaf
+            weights.append(drawn.select((F.lit(group * per_forest) + F.col("tree")).alias("tree"),
+                                        F.col("position").alias("rid"), "weight"))
+    all_weights = weights[0]
+    for w in weights[1:]:
+        all_weights = all_weights.unionByName(w)
+    params = TreeParams("squared_error", max_depth=max(GRID_DEPTHS), min_split=min(GRID_SPLITS), min_leaf=1,
+                        seed=seed, min_leaf_by_tree=leaf_of)
+    nodes = grow_trees(rows, all_weights, params)
+    grouped = nodes.withColumn("group", (F.col("tree") / per_forest).cast("long")).withColumn(
+        "tree", F.col("tree") % per_forest)
+    packed = pack_paths_table(grouped)
+    settings = [(d, s) for d in GRID_DEPTHS for s in GRID_SPLITS]
+    valid = []
+    for fold in range(n_splits):
+        lo, hi = n - (n_splits - fold) * size, n - (n_splits - fold - 1) * size
+        cells = rows.where((F.col("rid") >= lo) & (F.col("rid") < hi)).withColumn("fold", F.lit(fold))
+        for li in range(len(GRID_LEAVES)):
+            valid.append(cells.withColumn("group", F.lit(fold * len(GRID_LEAVES) + li).cast("long")))
+    cells = valid[0]
+    for v in valid[1:]:
+        cells = cells.unionByName(v)
+    values = stopped_values(cells, packed, "group", settings)
+    exploded = values.select("fold", "group", "rid", "y", "tree", F.posexplode("values").alias("setting", "v"))
+    sums = exploded.groupBy("fold", "group", "rid", "y", "setting").agg(
+        *[F.avg(F.when(F.col("tree") < m, F.col("v"))).alias(f"p{m}") for m in GRID_TREES])
+    maes = sums.groupBy("fold", "group", "setting").agg(
+        *[F.avg(F.abs(F.col(f"p{m}") - F.col("y"))).alias(f"mae{m}") for m in GRID_TREES])
+    folds = maes.groupBy((F.col("group") % len(GRID_LEAVES)).alias("leaf_i"), "setting").agg(
+        *[F.avg(f"mae{m}").alias(f"mae{m}") for m in GRID_TREES]).collect()
+    table = {}
+    for r in folds:
+        depth, split = settings[r["setting"]]
+        for m in GRID_TREES:
+            table[(m, depth, GRID_LEAVES[r["leaf_i"]], split)] = r[f"mae{m}"]
+    order = [(m, d, leaf, s) for m in GRID_TREES for d in GRID_DEPTHS for leaf in GRID_LEAVES for s in GRID_SPLITS]
+    best = min(range(len(order)), key=lambda i: (table[order[i]], i))
+    m, d, leaf, s = order[best]
+    refit = TreeParams("squared_error", max_depth=d, min_split=s, min_leaf=leaf, seed=seed)
+    _fit_forest(spark, base_dir, "grid_search_refit", m, refit)
+    return spark.createDataFrame(
+        [(*order[i], float(table[order[i]]), i == best) for i in range(len(order))],
+        "n_estimators int, max_depth int, min_samples_leaf int, min_samples_split int, mean_mae double, is_best boolean",
+    )
