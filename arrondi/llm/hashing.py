@@ -112,3 +112,9 @@ def shingles(words: np.ndarray, first: np.ndarray, size: int = SHINGLE_WORDS) ->
     for k in np.flatnonzero((counts > 0) & (counts < size)):
         out[starts[k]] = sequence_hash(words[first[k] : first[k + 1]], int(counts[k]))[0]
     return out, starts
+
+
+def partition_bounds(keys: np.ndarray, partitions: int) -> np.ndarray:
+    """Where the keys of each partition begin among sorted keys, and their end."""
+    edges = (np.arange(1, partitions, dtype=object) * (1 << 64) // partitions).astype(np.uint64)
+    return np.concatenate(([0], np.searchsorted(keys, edges), [len(keys)]))

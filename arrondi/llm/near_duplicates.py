@@ -36,19 +36,19 @@ _MULTIPLIERS = np.random.default_rng(7).integers(1, 1 << 32, BANDS * ROWS, dtype
 _SAMPLE_NUMBERS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64))
 
 
-def minhash(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+def minhash(values: np.ndarray, starts: np.ndarray, samples: int = BANDS * ROWS) -> np.ndarray:
     """MinHash samples, one row per non-empty run of ``values`` that begins at ``starts``."""
     short = (values >> np.uint64(32)).astype(np.uint32)
-    out = np.empty((len(starts), len(_MULTIPLIERS)), dtype=np.uint32)
-    for k, multiplier in enumerate(_MULTIPLIERS):
+    out = np.empty((len(starts), samples), dtype=np.uint32)
+    for k, multiplier in enumerate(_MULTIPLIERS[:samples]):
         out[:, k] = np.minimum.reduceat(short * multiplier, starts)
     return out
 
 
-def band_keys(samples: np.ndarray) -> np.ndarray:
-    """One key per band, different between bands."""
-    parts = mix(samples.astype(np.uint64) + _SAMPLE_NUMBERS)
-    return mix(parts.reshape(len(samples), BANDS, ROWS).sum(axis=2, dtype=np.uint64))
+def band_keys(samples: np.ndarray, rows: int = ROWS) -> np.ndarray:
+    """One key per band of ``rows`` samples, different between bands."""
+    parts = mix(samples.astype(np.uint64) + _SAMPLE_NUMBERS[: samples.shape[1]])
+    return mix(parts.reshape(len(samples), samples.shape[1] // rows, rows).sum(axis=2, dtype=np.uint64))
 
 
 def odd_sketches(samples: np.ndarray) -> np.ndarray:
@@ -74,7 +74,7 @@ def _shingle_sets(texts: pa.Array) -> Iterator[tuple[int, list[np.ndarray], np.n
         yield first, [np.unique(values[a:b]) for a, b in zip(starts[:-1], starts[1:])], values, starts
 
 
-def _set_key(distinct: np.ndarray) -> bytes:
+def set_digest(distinct: np.ndarray) -> bytes:
     return hashlib.blake2b(distinct.tobytes(), digest_size=16).digest()
 
 
@@ -91,7 +91,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [
                     batch.column(0).slice(first, len(sets)),
                     pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array([_set_key(s) if len(s) else None for s in sets], pa.binary()),
+                    pa.array([set_digest(s) if len(s) else None for s in sets], pa.binary()),
                     pa.array(bands, pa.list_(pa.int64())),
                     pa.array(bitmaps, pa.binary()),
                 ],
@@ -104,7 +104,7 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         wanted = batch.column(1).to_pylist()
         for first, sets, _, _ in _shingle_sets(batch.column(0)):
-            rows = [k for k, s in enumerate(sets) if _set_key(s) == wanted[first + k]]
+            rows = [k for k, s in enumerate(sets) if set_digest(s) == wanted[first + k]]
             part = batch.slice(first, len(sets)).take(pa.array(rows, pa.int64()))
             full = pa.array([sets[k].tobytes() for k in rows], pa.binary())
             yield pa.record_batch([*part.columns[1:], full], names=["set_key", "grp", "blocks", "odd", "full"])
@@ -126,12 +126,12 @@ class Forest:
 
 
 def block_links(
-    sets: list[np.ndarray], odd: np.ndarray, side: np.ndarray, across: bool, percent: int
+    sets: list[np.ndarray], odd: np.ndarray | None, side: np.ndarray, across: bool, percent: int
 ) -> list[tuple[int, int]]:
     """Links that join everything similar among the sets; ``across``: only between the two sides.
 
     Sets are similar if 100 * intersection >= percent * union. ``odd`` holds their sketches
-    as 64-bit words.
+    as 64-bit words, if there are any.
     """
     n, links, forest = len(sets), [], Forest(len(sets))
     sizes = np.array([len(s) for s in sets])
@@ -145,7 +145,8 @@ def block_links(
         if across:
             likely &= side[rest] != side[i]
         rest = rest[likely]
-        rest = rest[np.bitwise_count(odd[rest] ^ odd[i]).sum(axis=1) <= most]
+        if odd is not None:
+            rest = rest[np.bitwise_count(odd[rest] ^ odd[i]).sum(axis=1) <= most]
         if not len(rest):
             continue
         mine = np.zeros(len(names), dtype=bool)
@@ -166,7 +167,9 @@ def _compare(percent: int):
         table = table.combine_chunks()
         keys = table["set_key"].to_pylist()
         sets = [np.frombuffer(x, dtype=np.uint64) for x in table["full"].to_pylist()]
-        odd = np.frombuffer(b"".join(table["odd"].to_pylist()), dtype=np.uint64).reshape(len(keys), -1)
+        odd = None
+        if "odd" in table.column_names:
+            odd = np.frombuffer(b"".join(table["odd"].to_pylist()), dtype=np.uint64).reshape(len(keys), -1)
         side = table["block"].to_numpy()
         across = table["low"][0].as_py() != table["high"][0].as_py()
         found = block_links(sets, odd, side, across, percent) if len(keys) > 1 else []
@@ -177,6 +180,33 @@ def _compare(percent: int):
     return compare
 
 
+def coarse_groups(sets: DataFrame) -> DataFrame:
+    """(set_key, grp, blocks) of the sets that share a band with another, from set_key, size and bands.
+
+    ``grp`` joins everything that bands lead to, and ``blocks`` says into how many parts it is cut.
+    """
+    banded = sets.select("set_key", F.explode("bands").alias("band"))
+    hubs = banded.groupBy("band").agg(F.min("set_key").alias("b"), F.max("set_key").alias("last")).where("b <> last")
+    groups = connected_components(banded.join(hubs.select("band", "b"), "band").select(F.col("set_key").alias("a"), "b"))
+    members = sets.select("set_key", "size").join(groups.toDF("set_key", "grp"), "set_key")
+    blocks = members.groupBy("grp").agg(
+        F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("blocks")
+    )
+    return members.join(blocks, "grp").select("set_key", "grp", "blocks")
+
+
+def similar_sets(full: DataFrame, percent: int) -> DataFrame:
+    """(node, root) of the sets linked by similarity, from set_key, grp, blocks, full and perhaps odd."""
+    others = [c for c in full.columns if c != "blocks"]
+    dealt = (
+        full.withColumn("block", F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select(*others, "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    )
+    links = dealt.groupBy("grp", "low", "high").applyInArrow(_compare(percent), "a binary, b binary")
+    return connected_components(cut_lineage(links, "confirmed-links"))
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 85) -> DataFrame:
     """Return one row per input row: id, n_shingles, component_id, kept.
 
@@ -201,28 +231,14 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         ),
         "distinct-sets",
     )
-    banded = sets.select("set_key", F.explode("bands").alias("band"))
-    hubs = banded.groupBy("band").agg(F.min("set_key").alias("b"), F.max("set_key").alias("last")).where("b <> last")
-    groups = connected_components(banded.join(hubs.select("band", "b"), "band").select(F.col("set_key").alias("a"), "b"))
-
-    members = sets.join(groups.select(F.col("node").alias("set_key"), F.col("root").alias("grp")), "set_key")
-    blocks = members.groupBy("grp").agg(
-        F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("blocks")
-    )
-    members = cut_lineage(members.join(blocks, "grp").select("id", "set_key", "grp", "blocks", "odd"), "coarse-groups")
+    members = cut_lineage(sets.select("id", "set_key", "odd").join(coarse_groups(sets), "set_key"), "coarse-groups")
     few = members.count() <= BROADCAST_SETS
     full = (
         texts.join(F.broadcast(members) if few else members, "id")
         .select("text", "set_key", "grp", "blocks", "odd")
         .mapInArrow(_full_sets, "set_key binary, grp binary, blocks int, odd binary, full binary")
     )
-    dealt = (
-        full.withColumn("block", F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("set_key", "grp", "odd", "full", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    )
-    links = dealt.groupBy("grp", "low", "high").applyInArrow(_compare(percent), "a binary, b binary")
-    roots = connected_components(cut_lineage(links, "confirmed-links"))
+    roots = similar_sets(full, percent)
 
     placed = sets.select("set_key", "id").join(roots.withColumnRenamed("node", "set_key"), "set_key", "left")
     placed = placed.select("set_key", "id", F.coalesce("root", "set_key").alias("root"))

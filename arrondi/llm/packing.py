@@ -227,5 +227,5 @@ def pack(pieces: DataFrame, capacity: int = 4096, group_pieces: int = GROUP_PIEC
     pieces = cut_lineage(pieces.drop("sequence_id", "offset"), "pieces")
     groups = max(1, round(pieces.count() / group_pieces))
     dealt = pieces.withColumn("packing_group", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)))
-    schema = pieces.schema.add("sequence_id", "long").add("offset", "long")
+    schema = pieces.select("*").schema.add("sequence_id", "long").add("offset", "long")
     return dealt.groupBy("packing_group").applyInArrow(_pack(capacity), schema)

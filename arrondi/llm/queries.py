@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arrondi.llm import byte_pairs, exact_duplicates, near_duplicates, packing
+from arrondi.llm import byte_pairs, chats, exact_duplicates, fingerprints, near_duplicates, ngram_scores, packing, passages, secret_scan, toxicity
 
 
 def _documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -45,3 +45,39 @@ def equal_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every document, which of the documents with the same text stays."""
     groups = exact_duplicates.deduplicate(_documents(spark, base_dir))
     return groups.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"), "in_history")
+
+
+def corpus_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How well the rest of the corpus predicts every document's wording."""
+    return ngram_scores.score_documents(_documents(spark, base_dir))
+
+
+def copied_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Passages that stand in several documents, with the document that keeps each."""
+    return passages.repeated_passages(_documents(spark, base_dir))
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity of every document; a quarter of the ids is held out of the training labels."""
+    docs = _documents(spark, base_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    labels = spark.read.parquet(f"{base_dir}/labels.parquet").where(~held_out)
+    machine = toxicity.fit_toxicity(docs, labels)
+    scored = toxicity.score_toxicity(docs.select("doc_id", "text"), machine)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def compared_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fingerprints of every document and an edited version, and how alike they are."""
+    return fingerprints.compare_versions(_documents(spark, base_dir))
+
+
+def formatted_chats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Chat texts of all conversations that no longer one continues."""
+    return chats.format_chats(spark.read.parquet(f"{base_dir}/conversations.parquet"))
+
+
+def secret_findings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Possible secrets in all documents, by digest instead of value, and how likely they are real."""
+    found = secret_scan.find_secrets(_documents(spark, base_dir))
+    return found.select("doc_id", F.sha2("value", 256).alias("value_sha256"), F.length("value").alias("length"), "score", "is_secret")
