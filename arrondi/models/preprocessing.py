@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arrondi.operators.quantiles import quantiles_long
@@ -132,3 +132,22 @@ def index_categories(panel: DataFrame, cols: Sequence[str] = ("geo_cluster", "ye
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def one_hot_categories(panel: DataFrame, keys: Sequence[str], cols: Sequence[str] = ("geo_cluster", "year", "month"),
+                       split: str = "split", train: str = "train") -> DataFrame:
+    """Indicators of each column's training categories but the first: one row per panel row and indicator.
+
+    Categories are decimal texts in string order. A row whose category is the first, null or
+    unknown in training has only zeros for that column.
+    """
+    rows = panel.select(*keys, *[F.col(c).cast("string").alias(f"__{c}") for c in cols])
+    known = panel.where(F.col(split) == train).agg(
+        *[F.sort_array(F.collect_set(F.col(c).cast("string"))).alias(f"__all_{c}") for c in cols])
+
+    def indicators(c: str) -> Column:
+        return F.transform(F.slice(f"__all_{c}", 2, F.size(f"__all_{c}")), lambda v: F.struct(
+            F.concat(F.lit(f"cat__{c}_"), v).alias("feature"),
+            F.coalesce((F.col(f"__{c}") == v).cast("double"), F.lit(0.0)).alias("value")))
+
+    return rows.crossJoin(F.broadcast(known)).select(*keys, F.inline(F.concat(*map(indicators, cols))))

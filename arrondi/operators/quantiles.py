@@ -226,7 +226,7 @@ def values_at_ranks(
     values are gathered and indexed instead. Returns ``(by..., rank, value)``; ranks outside ``[0, n)`` get null.
     """
     by = list(by)
-    vals = df.select(*by, F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
+    vals = df.select(*by, F.col(value).alias("v")).where(F.col("v").isNotNull())
     t = targets.select(*by, F.col("rank").cast("long").alias("rank"))
     if largest_group(vals, by) <= direct_limit:
         sorted_vals = vals.groupBy(*by).agg(F.sort_array(F.collect_list("v")).alias("__vs"))

@@ -120,14 +120,27 @@ def export_report_csv(spark: SparkSession, base_dir: str, folder: str | None = N
     return position_in_order(rows, ["model_id"], order).select("model_id", "position", *EXPORT_COLUMNS)
 
 
-def evaluation_report(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+def _chosen(rows: DataFrame, zones: Sequence[int] | None, years: Sequence[int] | None, max_abs_pct_error: float | None) -> DataFrame:
+    """Rows that pass the filters that are on; None turns a filter off."""
+    if zones is not None:
+        rows = rows.where(F.col("code_postal").isin(list(zones)))
+    if years is not None:
+        rows = rows.where(F.col("year").isin(list(years)))
+    if max_abs_pct_error is not None:
+        rows = rows.where(F.col("abs_pct_error") <= max_abs_pct_error)
+    return rows
+
+
+def evaluation_report(spark: SparkSession, base_dir: str, folder: str | None = None, zones: Sequence[int] | None = None,
+                      years: Sequence[int] | None = None, max_abs_pct_error: float | None = None) -> DataFrame:
     """The whole report job: every table is written under ``folder``; returns one line per table.
 
-    Headline metrics are computed before filtering, the other reports on the filtered residuals.
+    Headline metrics cover all residuals. The other reports cover the given postal codes, years
+    and percentage errors; without a filter they cover all residuals too.
     """
     folder = folder or work_path(spark, "evaluation_report")
     res = stored(spark, "report_residuals", base_dir, lambda: residuals_frame(spark, base_dir))
-    filtered = ev.filter_results(res, DEFAULT_ZONES, DEFAULT_YEARS)
+    filtered = _chosen(res, zones, years, max_abs_pct_error)
     test = filtered.where(F.col("split") == "test")
     zones = ev.error_by(test, ["model_id", "code_postal"])
     reports = {
@@ -272,38 +285,50 @@ FROM (
 """
 
 
-def mean_panel_app_report(spark: SparkSession, base_dir: str, zones: Sequence[int] = DEFAULT_ZONES,
-                          years: Sequence[int] = DEFAULT_YEARS, max_abs_pct_error: float = 100.0) -> DataFrame:
-    """The first dashboard's tables as one long report.
+def mean_panel_app_report(spark: SparkSession, base_dir: str, zones: Sequence[int] | None = None,
+                          years: Sequence[int] | None = None, max_abs_pct_error: float | None = None) -> DataFrame:
+    """Actual and predicted mean price of every postal code and month, by a forest saved and loaded again.
 
-    Mean panel cells of clean sales are split 75/25 by postal code (seeded); the
-    prediction of a cell is its postal code's mean unit price over training cells,
-    reported under the newest readable model family of the catalog that the dashboard
-    shows. Headline metrics per split come before filtering; per-zone errors after.
-    Rows: ``report`` (``metrics`` or ``by_zone``), the model family, split, postal code,
-    row count, MAE, RMSE and R2 (R2 only for ``metrics``).
+    A random forest learns the train cells' unit price from the panel's other means, postal
+    code, year and month. Headline figures, test errors by postal code and month, the best and
+    worst five test predictions and the test cells as CSV are written beside the model, the
+    latter ones for the chosen postal codes, years and errors. Returns one row per cell.
     """
-    from arrondi.operators.forests import pick_bundles
-    from arrondi.plans.features import monthly_mean_panel, stratified_split
+    from pyspark.ml import Pipeline, PipelineModel
+    from pyspark.ml.feature import Imputer, VectorAssembler
+    from pyspark.ml.regression import RandomForestRegressor
 
-    cells = monthly_mean_panel(spark, base_dir).join(stratified_split(spark, base_dir), ["code_postal", "annee_mois"])
-    zone_mean = cells.where(F.col("split") == "train").groupBy("code_postal").agg(
-        F.avg("price_per_sqrtm").alias("predicted_price_m2"))
-    chosen = pick_bundles(read_table(spark, base_dir, "model_catalog")).where("available").agg(
-        F.max_by("model_name", "model_id").alias("model_name"))
-    scored = cells.join(F.broadcast(zone_mean), "code_postal", "left").select(
-        "code_postal", "split", F.substring("annee_mois", 1, 4).cast("int").alias("year"),
-        F.col("price_per_sqrtm").alias("actual_price_m2"), "predicted_price_m2",
-    )
     from arrondi.functions.columns import residual_columns
+    from arrondi.plans.features import monthly_mean_panel, stratified_split
 
-    res = scored.where(F.col("predicted_price_m2").isNotNull()).withColumns(residual_columns())
-    headline = ev.regression_metrics(res, ["split"]).select(
-        F.lit("metrics").alias("report"), "split", F.lit(None).cast("int").alias("code_postal"), "n_rows", "mae",
-        "rmse", "r2")
-    kept = ev.filter_results(res, zones, years, max_abs_pct_error).where(F.col("split") == "test")
-    by_zone = ev.regression_metrics(kept, ["code_postal"]).select(
-        F.lit("by_zone").alias("report"), F.lit("test").alias("split"), "code_postal", "n_rows", "mae", "rmse",
-        F.lit(None).cast("double").alias("r2"))
-    return headline.unionByName(by_zone).crossJoin(F.broadcast(chosen)).select(
-        "report", "model_name", "split", "code_postal", "n_rows", "mae", "rmse", "r2")
+    target = "price_per_sqrtm"
+    cells = monthly_mean_panel(spark, base_dir).join(stratified_split(spark, base_dir), ["code_postal", "annee_mois"])
+    means = [c for c in cells.columns if c not in ("code_postal", "annee_mois", "split", target, "valeur_fonciere")]
+    features = [*means, "zone", "year", "month"]
+    cells = cells.withColumns({
+        "zone": F.col("code_postal").cast("double"),
+        "year": F.substring("annee_mois", 1, 4).cast("double"),
+        "month": F.substring("annee_mois", 6, 2).cast("double"),
+    })
+    filled = [f"{c}_filled" for c in features]
+    forest = RandomForestRegressor(labelCol=target, numTrees=100, maxDepth=10, seed=42)
+    steps = [Imputer(strategy="median", inputCols=features, outputCols=filled), VectorAssembler(inputCols=filled, outputCol="features"), forest]
+    # One order and one partitioning of the few cells, so that a seed draws the same rows each time.
+    train = cells.where((F.col("split") == "train") & F.col(target).isNotNull()).repartitionByRange(1, "code_postal", "annee_mois")
+    folder = work_path(spark, "mean_panel_report")
+    Pipeline(stages=steps).fit(train.sortWithinPartitions("code_postal", "annee_mois")).save(f"{folder}/model")
+    scored = PipelineModel.load(f"{folder}/model").transform(cells)
+    scored = scored.withColumnsRenamed({target: "actual_price_m2", "prediction": "predicted_price_m2"}).withColumns(residual_columns())
+    columns = ["code_postal", "annee_mois", "split", "actual_price_m2", "predicted_price_m2", "error", "abs_error", "pct_error", "abs_pct_error"]
+    scored.select(*columns, F.col("year").cast("int").alias("year")).write.parquet(f"{folder}/cells")
+    cells = spark.read.parquet(f"{folder}/cells")
+
+    ev.regression_metrics(cells, ["split"]).write.parquet(f"{folder}/headline")
+    test = _chosen(cells.where("split = 'test'"), zones, years, max_abs_pct_error)
+    mean_errors = [F.count("*").alias("n_rows"), F.avg("abs_error").alias("mae"), F.avg("error").alias("mean_error")]
+    for key in ("code_postal", "annee_mois"):
+        test.groupBy(key).agg(*mean_errors).write.parquet(f"{folder}/by_{key}")
+    for name, order in (("best", F.col("abs_error").asc_nulls_last()), ("worst", F.col("abs_error").desc_nulls_last())):
+        test.orderBy(order, "code_postal", "annee_mois").limit(5).write.parquet(f"{folder}/{name}")
+    test.select(*columns).write.option("header", True).csv(f"{folder}/test_cells_csv")
+    return cells.select(*columns)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrondi.models.preprocessing import FOREST_FEATURES, TARGET, Preprocessor, index_categories as categories
+from arrondi.models.preprocessing import one_hot_categories as indicators
 from arrondi.models.trees import TreeParams, grow_trees, impurity_importance, node_table
 from arrondi.operators import evaluation as ev
 from arrondi.operators.forests import score_forests
@@ -89,6 +91,11 @@ def index_categories(spark: SparkSession, base_dir: str) -> DataFrame:
     return categories(panel_table(spark, base_dir))
 
 
+def one_hot_categories(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Indicator columns of cluster, year and month for every panel cell, learned from the training cells."""
+    return indicators(panel_table(spark, base_dir), KEYS)
+
+
 # ---------------------------------------------------------------------------
 # Trees and forests
 # ---------------------------------------------------------------------------
@@ -227,6 +234,17 @@ def _with_time_position(cells: DataFrame) -> DataFrame:
         F.broadcast(cells.agg(F.count("*").alias("__n"))))
 
 
+def stopping_round(losses: Sequence[float], patience: int) -> tuple[int, bool]:
+    """The best round (from 1) before the first ``patience`` rounds without a lower loss, and whether they ran."""
+    best = 0
+    for k, loss in enumerate(losses):
+        if loss < losses[best]:
+            best = k
+        elif k - best >= patience:
+            return best + 1, True
+    return best + 1, False
+
+
 def fit_boosted(train: DataFrame, rate: float, depth: int = 6, max_iter: int = 1000, patience: int = 50,
                 seed: int = 42, holdout: float = 0.2):
     """Boosting with early stopping on the last ``holdout`` share of ``train`` in time order.
@@ -247,8 +265,8 @@ def fit_boosted(train: DataFrame, rate: float, depth: int = 6, max_iter: int = 1
         model = _boost_pipeline(fit_part, rounds, rate, depth, seed)
         prepared = model.transform(valid_part)
         curve = [math.sqrt(v) for v in model.stages[-1].evaluateEachIteration(prepared, "squared")]
-        best = min(range(len(curve)), key=lambda i: (curve[i], i)) + 1
-        if best + patience <= rounds or rounds >= max_iter:
+        best, stopped = stopping_round(curve, patience)
+        if stopped or rounds >= max_iter:
             break
         rounds = min(max_iter, max(rounds * 2, best + patience))
     ran = min(max_iter, best + patience)
@@ -299,7 +317,7 @@ def tune_boosted_random_search(spark: SparkSession, base_dir: str, n_iter: int =
     The space has one combination, so the draw keeps one candidate. Folds run concurrently.
     """
     space = [(1000, 0.01, 6, 3.0)]
-    draws = space[: min(n_iter, len(space))]
+    draws = random.Random(seed).sample(space, min(n_iter, len(space)))
     data = _boost_frame(spark, base_dir)
     train = data.where(F.col("split") == "train")
     folds = cut_folds(train, 3)
@@ -316,7 +334,8 @@ def tune_boosted_random_search(spark: SparkSession, base_dir: str, n_iter: int =
         results.append((iterations, rate, depth, l2, float(sum(maes) / len(maes))))
     best = min(range(len(results)), key=lambda i: (results[i][4], i))
     iterations, rate, depth, _, _ = results[best]
-    refit, _, _ = fit_boosted(train, rate=rate, depth=depth, max_iter=iterations, seed=seed)
+    _, _, rounds = fit_boosted(train, rate=rate, depth=depth, max_iter=iterations, seed=seed)
+    refit = _boost_pipeline(train, rounds, rate, depth, seed)
     refit.write().save(work_path(spark, "boosted_search_refit"))
     return spark.createDataFrame(
         [(*r, i == best) for i, r in enumerate(results)],

@@ -9,6 +9,8 @@ drop prices outside the asymmetric interquartile fence.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,8 +28,8 @@ from arrondi.operators.profiling import null_counts as count_nulls
 from arrondi.operators.profiling import profile
 from arrondi.operators.quantiles import approx_group_quantiles, group_quantiles
 from arrondi.plans.cache import stored
-from arrondi.session import cut_lineage
-from arrondi.sources.tables import read_sales_extracts, read_table
+from arrondi.session import cut_lineage, work_path
+from arrondi.sources.tables import read_csv_extracts, read_sales_extracts, read_table, write_table
 
 # Columns that must all be present for a sale to be kept.
 REQUIRED_COLUMNS = (
@@ -117,6 +119,57 @@ def clean_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     return clean_sales_table(spark, base_dir)
 
 
+def clean_csv_extracts(spark: SparkSession, paths: Sequence[str], target: str) -> DataFrame:
+    """Clean the sales of published yearly CSV files and write them as headed CSV under ``target``.
+
+    Returns the clean sales as written.
+    """
+    clean = cut_lineage(clean_sales_frame(read_csv_extracts(spark, paths)), "clean-csv-sales")
+    write_table(clean, target, fmt="csv", mode="error")
+    return clean
+
+
+def rejected_sale_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every raw line that cleaning drops, with the first rule it fails.
+
+    The lines are also written with all their columns to a table of their own.
+    """
+    raw = read_table(spark, base_dir, "mutations")
+    priced = priced_sales_table(spark, base_dir).select("row_id", "price_per_sqrtm")
+    fence = F.broadcast(iqr_fence(priced, "price_per_sqrtm").select("lower", "upper"))
+    fails = lambda condition: ~F.coalesce(condition, F.lit(False))
+    reason = (
+        F.when(fails(F.col("type_local") == "Appartement"), "not_apartment")
+        .when(fails(F.col("nature_mutation") == "Vente"), "not_sale")
+        .when(fails(F.col("surface_reelle_bati") > 9), "too_small")
+        .when(F.col("price_per_sqrtm").isNull(), "incomplete")
+        .when(F.col("price_per_sqrtm") < F.col("lower"), "price_too_low")
+        .when(F.col("price_per_sqrtm") > F.col("upper"), "price_too_high")
+    )
+    judged = raw.join(priced, "row_id", "left").crossJoin(fence).withColumn("reason", reason)
+    rejected = cut_lineage(judged.where("reason is not null").select(*raw.columns, "reason"), "rejected-sale-lines")
+    return rejected.select("row_id", "extract_year", "reason")
+
+
+def sale_act_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One unit price per sale act: its price over the built area of all its lines.
+
+    Lines published again count once. Only acts with an apartment sale are kept.
+    """
+    raw = read_table(spark, base_dir, "mutations").drop("row_id", "extract_year", "loaded_at").distinct()
+    apartment = (F.col("type_local") == "Appartement") & (F.col("nature_mutation") == "Vente") & (F.col("surface_reelle_bati") > 9)
+    acts = raw.groupBy("id_mutation").agg(
+        F.min("date_mutation").alias("date_mutation"),
+        F.when(F.min("code_postal") == F.max("code_postal"), F.min("code_postal")).alias("code_postal"),
+        F.count("*").alias("line_count"),
+        F.count_if(apartment).alias("apartment_count"),
+        F.sum("surface_reelle_bati").alias("total_surface"),
+        F.max("valeur_fonciere").alias("valeur_fonciere"),
+    )
+    price = F.when(F.col("total_surface") > 0, F.col("valeur_fonciere") / F.col("total_surface"))
+    return acts.where("apartment_count > 0").withColumn("price_per_sqrtm", price)
+
+
 def price_iqr_fence(spark: SparkSession, base_dir: str) -> DataFrame:
     """The fence on unit price with the number of priced sales it keeps and drops."""
     priced = priced_sales_table(spark, base_dir)
@@ -268,3 +321,15 @@ per AS (
 SELECT column_name, CAST(null_count AS BIGINT) AS null_count FROM per
 UNION ALL SELECT 'total', CAST(sum(null_count) AS BIGINT) FROM per
 """
+
+
+SALE_ACT_PRICES_SQL = """
+WITH lines AS (SELECT DISTINCT * EXCLUDE (row_id, extract_year, loaded_at) FROM mutations)
+SELECT id_mutation, min(date_mutation) AS date_mutation,
+       CASE WHEN count(DISTINCT code_postal) = 1 THEN min(code_postal) END AS code_postal,
+       count(*) AS line_count,
+       count(*) FILTER (type_local = 'Appartement' AND nature_mutation = 'Vente' AND surface_reelle_bati > 9) AS apartment_count,
+       sum(surface_reelle_bati) AS total_surface, max(valeur_fonciere) AS valeur_fonciere,
+       CASE WHEN sum(surface_reelle_bati) > 0 THEN max(valeur_fonciere) / sum(surface_reelle_bati) END AS price_per_sqrtm
+FROM lines GROUP BY id_mutation HAVING apartment_count > 0
+"""

@@ -25,7 +25,8 @@ def export_csv_per_group(
 
     Each group's rows go to one task (a report per model is bounded by its panel cells),
     sorted inside the task, then the single part file is given its final name.
-    Returns the written file paths.
+    Returns the written file paths. If a group came out in several parts, an error is raised
+    and the parts are left in place.
     """
     spark = df.sparkSession
     staged = f"{folder}/_staged"
@@ -34,7 +35,7 @@ def export_csv_per_group(
         .repartition("__file")
         .sortWithinPartitions("__file", *order)
         .write.partitionBy("__file")
-        .option("header", True).option("encoding", "UTF-8")
+        .option("header", True).option("encoding", "UTF-8").option("maxRecordsPerFile", 0)
         .csv(staged)
     )
     fs, root = _fs(spark, staged)
@@ -48,9 +49,11 @@ def export_csv_per_group(
         target_name = jvm.java.net.URLDecoder.decode(target_name, "UTF-8")
         parts = [s.getPath() for s in fs.listStatus(status.getPath()) if s.getPath().getName().startswith("part-")]
         target = jvm.org.apache.hadoop.fs.Path(f"{folder}/{target_name}")
-        if len(parts) == 1:
-            fs.rename(parts[0], target)
-            written.append(target.toString())
+        if len(parts) != 1:
+            raise RuntimeError(f"{target_name} was written in {len(parts)} parts, which are in {status.getPath()}")
+        if not fs.rename(parts[0], target):
+            raise RuntimeError(f"{parts[0]} could not be moved to {target}")
+        written.append(target.toString())
     fs.delete(root, True)
     return sorted(written)
 

@@ -30,29 +30,18 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return nan_to_null_all(reader.parquet(table_path(base_dir, name)))
 
 
-def extract_years(spark: SparkSession, path: str) -> list[int]:
-    """The yearly extracts present in a line table (a small aggregate over one column)."""
-    rows = (
-        spark.read.schema(MUTATIONS).parquet(path)
-        .select("extract_year").where(F.col("extract_year").isNotNull())
-        .distinct().orderBy("extract_year").collect()
-    )
-    return [r[0] for r in rows]
-
+def read_csv_extract(spark: SparkSession, path: str) -> DataFrame:
+    """One published CSV file, or a folder of files with one header, as sale lines.
 
-def read_extract(spark: SparkSession, path: str, year: int | None = None, fmt: str = "parquet") -> DataFrame:
-    """Read one yearly extract with the declared line schema.
-
-    ``year`` selects one extract out of a table holding several (the predicate
-    reaches the Parquet scan); CSV extracts are one file per year and take none.
+    Columns are matched by their name in the header; a column that the file lacks is null.
+    Empty fields and NaN are null, all other text stays as it is. A number or date that can't
+    be read raises an error.
     """
-    if fmt == "csv":
-        df = spark.read.schema(MUTATIONS).option("header", True).option("escape", '"').csv(path)
-    else:
-        df = spark.read.schema(MUTATIONS).parquet(path)
-    if year is not None:
-        df = df.where(F.col("extract_year") == F.lit(year))
-    return nan_to_null_all(df)
+    text = spark.read.options(header=True, multiLine=True, escape='"', encoding="UTF-8", enforceSchema=False).csv(path)
+    found = {name.strip(): F.nullif(F.col(f"`{name}`"), F.lit("")) for name in text.columns}
+    return nan_to_null_all(
+        text.select(*[found.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in MUTATIONS.fields])
+    )
 
 
 def union_extracts(extracts: Sequence[DataFrame]) -> DataFrame:
@@ -66,20 +55,17 @@ def union_extracts(extracts: Sequence[DataFrame]) -> DataFrame:
 
 
 def read_sales_extracts(spark: SparkSession, base_dir: str, columns: Sequence[str] = SALE_COLUMNS) -> DataFrame:
-    """Every yearly extract of ``mutations`` read with its declared schema and stacked by name.
+    """The lines of all yearly extracts in ``mutations``, read with the declared schema in one scan.
 
     Keeps ``row_id``, ``extract_year`` and the eleven columns the cleaning job uses;
     values are unchanged and nothing is deduplicated.
     """
-    path = table_path(base_dir, "mutations")
-    wanted = ["row_id", "extract_year", *columns]
-    extracts = [read_extract(spark, path, year).select(*wanted) for year in extract_years(spark, path)]
-    return union_extracts(extracts)
+    return read_table(spark, base_dir, "mutations").select("row_id", "extract_year", *columns)
 
 
 def read_csv_extracts(spark: SparkSession, paths: Sequence[str], columns: Sequence[str] = SALE_COLUMNS) -> DataFrame:
-    """Yearly CSV extracts, one file per year, read with the declared schema and stacked by name."""
-    extracts = [read_extract(spark, p, fmt="csv").select("row_id", "extract_year", *columns) for p in paths]
+    """Yearly CSV files, each read by its own header, stacked by column name."""
+    extracts = [read_csv_extract(spark, p).select("row_id", "extract_year", *columns) for p in paths]
     return union_extracts(extracts)
 
 
@@ -89,7 +75,9 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "ove
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
-        writer.option("header", True).option("encoding", "UTF-8").csv(path)
+        writer.options(
+            header=True, encoding="UTF-8", escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+        ).csv(path)
     else:
         writer.parquet(path)
     return path
