@@ -17,14 +17,17 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The split pattern that the rank files were made with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Encodings that a worker carries from one batch to the next, at about 200 bytes each.
-REMEMBERED = 1_200_000
+# Encodings that a worker carries from one step to the next, at about 200 bytes each.
+REMEMBERED = 450_000
+# Texts that are encoded in one step.
+STEP_BYTES = 8 << 20
 _SPACES = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 _STRETCH = re.compile(f"[{_SPACES}]*[^{_SPACES}]+|.+", re.DOTALL)
 _UNEVEN = re.compile(f"[{_SPACES}] |\\0")
@@ -213,8 +216,13 @@ def _each_batch(rank_file: str, pattern: str, make: Callable[[BytePairs, list[by
         pairs = _byte_pairs(rank_file, pattern)
         for batch in batches:
             column = batch.schema.names.index("_in")
-            out = make(pairs, batch.column(column).to_pylist())
-            yield batch.set_column(column, "_out", pa.array(out, pa.binary()))
+            sizes = pc.binary_length(batch.column(column)).to_numpy(zero_copy_only=False)
+            steps = np.cumsum(sizes, dtype=np.int64) // STEP_BYTES
+            cuts = [0, *(np.flatnonzero(np.diff(steps)) + 1).tolist(), len(batch)]
+            for first, last in zip(cuts[:-1], cuts[1:]):
+                part = batch.slice(first, last - first)
+                out = make(pairs, part.column(column).to_pylist())
+                yield part.set_column(column, "_out", pa.array(out, pa.binary()))
 
     return run
 
