@@ -82,17 +82,12 @@ def _add_up(table: pa.Table) -> pa.Table:
 
 def log_scores(counts: np.ndarray, hashes: list[np.ndarray], keys: np.ndarray, totals: np.ndarray, corpus_words: int) -> np.ndarray:
     """Natural logarithm of every word's score, from the corpus counts of the n-grams ``keys``."""
-    document = np.repeat(np.arange(len(counts), dtype=np.uint64), counts)
+    document = np.repeat(np.arange(len(counts)), counts)
     others = []
     for ending in hashes:
-        order = np.lexsort((ending, document))
-        new = np.ones(len(order), dtype=bool)
-        new[1:] = (ending[order][1:] != ending[order][:-1]) | (document[order][1:] != document[order][:-1])
-        run = np.cumsum(new) - 1
-        own = np.empty(len(order), dtype=np.int64)
-        own[order] = np.bincount(run)[run] if len(run) else 0
-        left = totals[np.searchsorted(keys, ending)].astype(np.int64) - own
-        others.append(np.where(ending == 0, 0, left))
+        at = np.searchsorted(keys, ending)
+        _, which, own = np.unique(document * len(keys) + at, return_inverse=True, return_counts=True)
+        others.append(np.where(ending == 0, 0, totals[at] - own[which]))
     words = np.maximum(corpus_words - np.repeat(counts, counts), 1)
     longest = len(hashes)
     score = np.log(np.maximum(others[0], BACKOFF) / words) + (longest - 1) * np.log(BACKOFF)
