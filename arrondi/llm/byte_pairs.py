@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 # The split pattern that the rank files were made with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Encodings that a worker carries from one step to the next, at about 200 bytes each.
-REMEMBERED = 450_000
+REMEMBERED = 250_000
 # Texts that are encoded in one step.
-STEP_BYTES = 8 << 20
+STEP_BYTES = 2 << 20
 _SPACES = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 _STRETCH = re.compile(f"[{_SPACES}]*[^{_SPACES}]+|.+", re.DOTALL)
 _UNEVEN = re.compile(f"[{_SPACES}] |\\0")
