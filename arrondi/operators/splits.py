@@ -133,9 +133,13 @@ def stratified_split(
     return joined.withColumn("split", split).drop("__r", "__quota")
 
 
-def bootstrap_weights(rows: DataFrame, n_trees: int, seed: int = 42, position: str = "position") -> DataFrame:
+def bootstrap_weights(
+    rows: DataFrame, n_trees: int, seed: int = 42, position: str = "position", max_draws: int | None = None
+) -> DataFrame:
     """Per tree, how often each row is drawn when ``n`` rows are drawn uniformly with replacement.
 
+    ``max_draws`` bounds the number of draws of a tree; without it there are as many as rows.
+
     ``rows`` carries dense 0-based positions. Draw ``d`` of tree ``t`` picks position
     ``pmod(xxhash64(seed, t, d), n)``; draws are counted per ``(tree, position)`` and
     joined back to the rows. Rows never drawn by a tree have no row for it.
@@ -144,9 +148,10 @@ def bootstrap_weights(rows: DataFrame, n_trees: int, seed: int = 42, position: s
     n = rows.count()
     if n == 0:
         return rows.withColumn("tree", F.lit(0)).withColumn("weight", F.lit(0)).limit(0)
-    draws = spark.range(int(n_trees) * n).select(
-        (F.col("id") / F.lit(n)).cast("long").cast("int").alias("tree"),
-        F.pmod(F.xxhash64(F.lit(int(seed)), F.floor(F.col("id") / F.lit(n)), F.col("id") % F.lit(n)), F.lit(n))
+    size = n if max_draws is None else min(n, int(max_draws))
+    draws = spark.range(int(n_trees) * size).select(
+        (F.col("id") / F.lit(size)).cast("long").cast("int").alias("tree"),
+        F.pmod(F.xxhash64(F.lit(int(seed)), F.floor(F.col("id") / F.lit(size)), F.col("id") % F.lit(size)), F.lit(n))
         .alias(position),
     )
     counts = draws.groupBy("tree", position).agg(F.count("*").cast("int").alias("weight"))

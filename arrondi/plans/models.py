@@ -2,7 +2,8 @@
 
 The model panel is the feature panel joined with market activity. Fitted state is
 learned from training cells only; test cells never change a fitted value.
-Forests are grown by the level-wise engine of ``arrondi.models.trees``; gradient
+Forests are grown by ``arrondi.models.trees``, single trees of all rows by
+``arrondi.models.split_search``; gradient
 boosting uses Spark ML's ``GBTRegressor`` with early stopping on the last 20% of the
 training cells in time order.
 """
@@ -23,7 +24,8 @@ from pyspark.sql import functions as F
 
 from arrondi.models.preprocessing import FOREST_FEATURES, TARGET, Preprocessor, index_categories as categories
 from arrondi.models.preprocessing import one_hot_categories as indicators
-from arrondi.models.trees import TreeParams, grow_trees, impurity_importance, node_table
+from arrondi.models.split_search import best_splits, grow_tree
+from arrondi.models.trees import TREE_DRAWS, TreeParams, grow_trees, impurity_importance, node_table
 from arrondi.operators import evaluation as ev
 from arrondi.operators.forests import score_forests
 from arrondi.operators.panel import PANEL_KEYS, PANEL_MEDIANS
@@ -31,7 +33,7 @@ from arrondi.operators.splits import bootstrap_weights as draw_weights
 from arrondi.operators.splits import expanding_folds, positions
 from arrondi.plans.cache import remembered_state, stored
 from arrondi.plans.features import forest_panel, geo_centroids, panel_state, panel_table
-from arrondi.session import work_path
+from arrondi.session import cut_lineage, work_path
 from arrondi.sources.bundles import save_bundle
 
 KEYS = list(PANEL_KEYS)
@@ -108,32 +110,21 @@ def _tree_rows(cells: DataFrame, pre: Preprocessor, scaled: bool) -> DataFrame:
     return placed.select("rid", *KEYS, F.col(TARGET).cast("double").alias("y"), F.array(*cols.values()).alias("x"))
 
 
-def _root_split(rows: DataFrame, criterion: str, names: Sequence[str]) -> DataFrame:
-    weights = rows.select(F.lit(0).alias("tree"), "rid", F.lit(1).alias("weight"))
-    nodes = grow_trees(rows, weights, TreeParams(criterion=criterion, max_depth=1, min_split=2, min_leaf=1))
-    inner = ~F.col("is_leaf")
-    labels = F.array(*[F.lit(n) for n in names])
-    return nodes.where(F.col("node") == 1).select(
-        F.lit(criterion).alias("criterion"), F.when(inner, F.element_at(labels, F.col("feature") + 1)).alias("feature"),
-        F.when(inner, F.col("threshold")).alias("threshold"), F.when(inner, F.col("gain")).alias("gain"),
-        F.col("n_left").cast("long"), F.col("n_right").cast("long"),
-    )
-
-
 def best_split(spark: SparkSession, base_dir: str) -> DataFrame:
     """The best root split of the training cells for squared and for absolute error."""
-    pre = preprocessor(spark, base_dir)
-    rows = _tree_rows(train_cells(spark, base_dir), pre, scaled=False)
-    return _root_split(rows, "squared_error", FOREST_FEATURES).unionByName(_root_split(rows, "absolute_error", FOREST_FEATURES))
+    rows = _tree_rows(train_cells(spark, base_dir), preprocessor(spark, base_dir), scaled=False)
+    rows = cut_lineage(rows.select(F.lit(1).cast("long").alias("node"), "y", "x"), "split_rows")
+    names = F.array(*[F.lit(n) for n in FOREST_FEATURES])
+    found = [best_splits(rows, criterion).select(F.lit(criterion).alias("criterion"), F.get(names, F.col("feature")).alias("feature"),
+                                                 "threshold", "gain", "n_left", "n_right")
+             for criterion in ("squared_error", "absolute_error")]
+    return found[0].unionByName(found[1])
 
 
 def fit_regression_tree(spark: SparkSession, base_dir: str, max_depth: int = 3) -> DataFrame:
     """A depth-3 squared-error tree of the training cells, one row per node."""
-    pre = preprocessor(spark, base_dir)
-    rows = _tree_rows(train_cells(spark, base_dir), pre, scaled=False)
-    weights = rows.select(F.lit(0).alias("tree"), "rid", F.lit(1).alias("weight"))
-    nodes = grow_trees(rows, weights, TreeParams("squared_error", max_depth=max_depth, min_split=2, min_leaf=1))
-    table = node_table(nodes, FOREST_FEATURES)
+    rows = _tree_rows(train_cells(spark, base_dir), preprocessor(spark, base_dir), scaled=False)
+    table = node_table(grow_tree(cut_lineage(rows.select("y", "x"), "split_rows"), max_depth), FOREST_FEATURES)
     return table.select("node", F.col("depth").cast("int"), F.col("feature").isNull().alias("is_leaf"), "feature",
                         "threshold", "n_samples", "value")
 
@@ -154,8 +145,8 @@ def _metrics(pred: DataFrame) -> DataFrame:
 def _fit_forest(spark: SparkSession, base_dir: str, name: str, n_trees: int, params: TreeParams) -> dict[str, str]:
     pre = preprocessor(spark, base_dir, MODEL_FEATURES)
     rows = _tree_rows(train_cells(spark, base_dir), pre, scaled=True)
-    weights = draw_weights(rows.select("rid").withColumnRenamed("rid", "position"), n_trees, params.seed).withColumnRenamed(
-        "position", "rid")
+    weights = draw_weights(rows.select("rid").withColumnRenamed("rid", "position"), n_trees, params.seed,
+                           max_draws=TREE_DRAWS).withColumnRenamed("position", "rid")
     nodes = grow_trees(rows, weights, params)
     folder = work_path(spark, name)
     table = node_table(nodes, MODEL_FEATURES, model_id=0)
@@ -379,7 +370,7 @@ def tune_forest_grid_search(spark: SparkSession, base_dir: str, n_splits: int =
     weights, leaf_of = [], {}
     for fold in range(n_splits):
         start = n - (n_splits - fold) * size
-        drawn = draw_weights(rows.where(F.col("rid") < start).select(F.col("rid").alias("position")), per_forest, seed)
+        drawn = draw_weights(rows.where(F.col("rid") < start).select(F.col("rid").alias("position")), per_forest, seed, max_draws=TREE_DRAWS)
         for li, leaf in enumerate(GRID_LEAVES):
             group = fold * len(GRID_LEAVES) + li
             for t in range(per_forest):

@@ -8,9 +8,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 # Row limit under which a derived lookup table is broadcast to every task.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+# Byte limit of the same.
+DEFAULT_BROADCAST_BYTES = 128 << 20
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -57,17 +60,22 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     return spark.read.parquet(path)
 
 
-def row_count_at_most(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows; stops counting past the limit."""
-    return df.limit(limit + 1).count() <= limit
+def bytes_at_most(df: DataFrame, rows: int, limit: int) -> bool:
+    """True when at most ``rows`` rows of ``df`` take at most ``limit`` bytes; texts and arrays are measured."""
+    varied = [f.name for f in df.schema if isinstance(f.dataType, (StringType, BinaryType, ArrayType, MapType, StructType))]
+    if not varied:
+        return 8 * len(df.columns) * rows <= limit
+    text = F.to_json(F.struct(*[F.col(f"`{c}`") for c in varied]))
+    return (df.agg(F.sum(F.octet_length(text).cast("long"))).first()[0] or 0) <= limit
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast for ``df`` only after checking its size.
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Hint a broadcast for ``df`` only after checking its rows and bytes.
 
-    Beyond ``max_rows`` the table is returned unhinted and the join falls back to a
+    Beyond either limit the table is returned unhinted and the join falls back to a
     shuffle join, which adaptive execution can still split when keys are skewed.
     """
-    if row_count_at_most(df, max_rows):
+    rows = df.limit(max_rows + 1).count()
+    if rows <= max_rows and bytes_at_most(df, rows, max_bytes):
         return F.broadcast(df)
     return df
