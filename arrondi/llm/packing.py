@@ -92,6 +92,9 @@ class WordTokenizer:
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """Ids of every text as unsigned 32-bit integers; null is empty."""
+        return [ids for first, last, _, _ in text_slices(texts) for ids in self._encode_slice(texts.slice(first, last - first))]
+
+    def _encode_slice(self, texts: pa.Array) -> list[np.ndarray]:
         hashes, starts, ends, plains, firsts, slices = [], [], [], [], [np.zeros(1, np.int64)], []
         for _, _, data, offsets in text_slices(texts):
             words = Words(data, offsets)
