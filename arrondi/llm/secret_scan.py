@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from arrondi.session import broadcast_if_small
 
-# A string of 16 or more characters used in keys, with a digit among the first 64.
-CANDIDATE = r"(?=[A-Za-z0-9+/_=.-]{0,64}[0-9])[A-Za-z0-9+/_=-][A-Za-z0-9+/_=.-]{15,}"
+# A string of 16 or more characters used in keys, with a digit among the first 64. "=" only ends one: in name=value, the name isn't part of it.
+CANDIDATE = r"(?=[A-Za-z0-9+/_.-]{0,64}[0-9])[A-Za-z0-9+/_-][A-Za-z0-9+/_.-]{15,}={0,2}"
 # Common parts of names, words that announce a secret, and words that announce something else.
 DICTIONARY = ("access", "address", "admin", "build", "change", "class", "client", "config", "data", "default", "document", "example", "file", "image", "index", "item", "key", "list", "local", "main", "model", "module", "name", "number", "order", "page", "path", "product", "release", "report", "sample", "server", "service", "session", "source", "system", "table", "test", "text", "token", "user", "value", "version", "window")
 SECRET_WORDS = ("api", "apikey", "auth", "authorization", "bearer", "credential", "key", "passwd", "password", "private", "pwd", "secret", "token")
@@ -30,15 +30,31 @@ SECRET_SCORE = 0.5
 
 
 def find_candidates(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(id, value, before, after): every candidate with the three words before and the one after it."""
+    """(id, value, before, after): every candidate with the three words before and the one after it.
+
+    Text without spaces, such as compact JSON, can hold several candidates in a word. There, a
+    candidate and the text between two of them count as words.
+    """
     words = F.split(F.col(text_col), r"[\s|]+")
-    near = lambda w, i: F.struct(
-        F.regexp_extract(w, CANDIDATE, 0).alias("value"),
-        F.concat_ws(" ", F.slice(words, F.greatest(i - 2, F.lit(1)), F.least(i, F.lit(3))), F.regexp_extract(w, f"^(.*?){CANDIDATE}", 1)).alias("before"),
-        F.coalesce(F.get(words, i + 1), F.lit("")).alias("after"),
-    )
-    long = F.filter(F.transform(words, lambda w, i: F.when((F.length(w) > 15) & w.rlike(CANDIDATE), near(w, i))), lambda x: x.isNotNull())
-    return docs.where(F.col(text_col).rlike(CANDIDATE)).select(F.col(id_col).alias("id"), F.explode(long).alias("found")).select("id", "found.*")
+
+    def near(i, cut):
+        values, between = cut["values"], cut["between"]
+        first = F.concat_ws(" ", F.slice(words, F.greatest(i - 2, F.lit(1)), F.least(i, F.lit(3))), between[0])
+        after = F.coalesce(F.get(words, i + 1), F.lit(""))
+        return F.transform(
+            values,
+            lambda value, k: F.struct(
+                value.alias("value"),
+                F.when(k == 0, first).otherwise(F.concat_ws(" ", F.get(between, k - 1), F.get(values, k - 1), F.get(between, k))).alias("before"),
+                F.when(k == F.size(values) - 1, after).otherwise(F.get(between, k + 1)).alias("after"),
+            ),
+        )
+
+    # The array of one struct has a word cut once, not again for each of its candidates.
+    cut = lambda w: F.array(F.struct(F.regexp_extract_all(w, F.lit(CANDIDATE), F.lit(0)).alias("values"), F.split(w, CANDIDATE).alias("between")))
+    long = F.transform(words, lambda w, i: F.when((F.length(w) > 15) & w.rlike(CANDIDATE), F.flatten(F.transform(cut(w), lambda c: near(i, c)))))
+    found = F.flatten(F.filter(long, lambda x: x.isNotNull()))
+    return docs.where(F.col(text_col).rlike(CANDIDATE)).select(F.col(id_col).alias("id"), F.explode(found).alias("found")).select("id", "found.*")
 
 
 def with_features(candidates: DataFrame) -> DataFrame:

@@ -177,3 +177,17 @@ def test_secrets_are_masked_in_texts(spark):
     docs = _frame(spark, {1: f'set token = "{secret}" here', 2: f"see {checksum} now", 3: "write to a.b@mail2.example.com"})
     found = {r.doc_id: r.text for r in secret_scan.redact_secrets(docs).collect()}
     assert found == {1: 'set token = "[secret]" here', 2: f"see {checksum} now", 3: "write to a.b@mail2.example.com"}
+
+
+def test_every_secret_of_a_word_is_masked(spark):
+    # Made-up keys.
+    one, two, three = "04dbebab91ab85687d33eeaaf9ac699e1188f962", "Zk3vQ9xT7mB2rL8wY5nC1dF6", "q7Hs2Lp9Xv4Nd8Rb3Wc6Jt1K"
+    texts = {
+        1: f'{{"api_key":"{one}","secret":"{two}","token":"{three}"}}',
+        2: f"https://example.org/a?token={one}&secret={two}",
+        3: f"api_key:{one},password:{two},token:{three}",
+    }
+    found = {r.doc_id: r.text for r in secret_scan.redact_secrets(_frame(spark, texts)).collect()}
+    assert found == {k: t.replace(one, "[secret]").replace(two, "[secret]").replace(three, "[secret]") for k, t in texts.items()}
+    parts = secret_scan.find_candidates(_frame(spark, {1: f'set "a":"{one}","b":"{two}" now'}), "doc_id", "text").collect()
+    assert [(r.value, r.before, r.after) for r in parts] == [(one, 'set "a":"', '","b":"'), (two, f'"a":" {one} ","b":"', "now")]
