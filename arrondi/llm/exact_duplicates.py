@@ -100,19 +100,27 @@ def _build_shard(table: pa.Table) -> pa.Table:
     )
 
 
-def build_index(digests: DataFrame) -> DataFrame:
-    """One row per shard of the index of (id, digest) rows; the largest id of a text is its winner.
+def different_texts(digests: DataFrame, name: str) -> DataFrame:
+    """(digest, id, copies) of the different texts of (id, digest) rows; the largest id of a text is its winner."""
+    return cut_lineage(digests.groupBy("digest").agg(F.max("id").alias("id"), F.count("*").alias("copies")), name)
 
-    Equal digests are counted before they are shuffled. No rows give no shards.
-    """
-    id_type = digests.schema["id"].dataType.simpleString()
-    different = cut_lineage(digests.groupBy("digest").agg(F.max("id").alias("id"), F.count("*").alias("copies")), "history")
-    shards = 1 + different.count() // SHARD_DIGESTS
-    sharded = different.withColumn("shard", F.pmod(F.xxhash64("digest"), F.lit(shards))).withColumn("shards", F.lit(shards))
-    built = sharded.groupBy("shard").applyInArrow(
+
+def shard_count(*tables: DataFrame) -> int:
+    """How many shards keep each table's different texts at about SHARD_DIGESTS a shard."""
+    return 1 + max(table.count() for table in tables) // SHARD_DIGESTS
+
+
+def build_index(different: DataFrame, shards: int) -> DataFrame:
+    """One row per shard of the index of different texts. No rows give no shards."""
+    id_type = different.schema["id"].dataType.simpleString()
+    built = _sharded(different, shards).groupBy("shard").applyInArrow(
         _build_shard, f"shard long, levels array<long>, bits binary, digests binary, ids array<{id_type}>, copies array<long>"
     )
-    return cut_lineage(built.withColumn("shards", F.lit(shards)), "text-index")
+    return cut_lineage(built, "text-index")
+
+
+def _sharded(different: DataFrame, shards: int) -> DataFrame:
+    return different.withColumn("shard", F.pmod(F.xxhash64("digest"), F.lit(shards)))
 
 
 def _look_up(new: pa.Table, index: pa.Table) -> pa.Table:
@@ -159,14 +167,13 @@ def duplicate_groups(arrivals: DataFrame, history: DataFrame, id_col: str = "doc
     """
     old = cut_lineage(text_digests(history, id_col, text_col), "digests")
     new = cut_lineage(text_digests(arrivals, id_col, text_col), "digests")
-    index = build_index(old)
-    first = index.select("shards").first()
-    shards = first[0] if first else 1
+    seen, asked = different_texts(old, "history"), different_texts(new, "arrivals")
+    shards = shard_count(seen, asked)
+    index = build_index(seen, shards)
     id_type = new.schema["id"].dataType.simpleString()
-    asked = new.groupBy("digest").agg(F.max("id").alias("id"), F.count("*").alias("copies"))
-    asked = asked.withColumn("shard", F.pmod(F.xxhash64("digest"), F.lit(shards)))
     found = (
-        asked.groupBy("shard")
+        _sharded(asked, shards)
+        .groupBy("shard")
         .cogroup(index.groupBy("shard"))
         .applyInArrow(_look_up, f"digest binary, id {id_type}, copies long, known boolean")
     )
@@ -181,11 +188,6 @@ def duplicate_groups(arrivals: DataFrame, history: DataFrame, id_col: str = "doc
 
 
 def deduplicate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``duplicate_groups`` of one table, with the older half of its id range as the history.
-
-    Ids must be numbers; rows with a null id count as arrivals.
-    """
-    low, high = docs.agg(F.min(id_col), F.max(id_col)).first()
-    middle = None if low is None else low + (high - low) // 2
-    older = F.coalesce(F.col(id_col) <= F.lit(middle), F.lit(False))
+    """``duplicate_groups`` of one table, with half of the ids, chosen by their hash, as the history."""
+    older = F.xxhash64(id_col) % 2 == 0
     return duplicate_groups(docs.where(~older), docs.where(older), id_col, text_col)

@@ -72,6 +72,22 @@ def test_exact_duplicates_keep_the_largest_id(spark, monkeypatch):
     assert {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in found} == want
 
 
+def test_new_texts_are_dealt_to_shards_without_a_history(spark, monkeypatch):
+    shards = spark.sparkContext.accumulator(0)
+    look_up = exact_duplicates._look_up
+
+    def counted(new, index):
+        shards.add(1)
+        return look_up(new, index)
+
+    monkeypatch.setattr(exact_duplicates, "SHARD_DIGESTS", 10)
+    monkeypatch.setattr(exact_duplicates, "_look_up", counted)
+    docs = _frame(spark, {k: f"text {k % 100}" for k in range(200)})
+    found = exact_duplicates.duplicate_groups(docs, docs.limit(0)).collect()
+    assert sorted(r.doc_id for r in found if r.kept) == list(range(100, 200))
+    assert shards.value >= 11
+
+
 def test_perfect_hash_fills_every_slot_once():
     words = np.random.default_rng(1).integers(0, 1 << 63, (5000, 4), dtype=np.uint64)
     assert sorted(exact_duplicates.PerfectHash.build(words).slots(words).tolist()) == list(range(5000))
