@@ -23,16 +23,29 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
     return toxicity.score_toxicity(docs, machine, score_col="_score").where(F.col("_score") < TOXIC_SCORE).select(*docs.columns)
 
 
+def with_row_keys(docs: DataFrame, missing: int) -> DataFrame:
+    """Write the documents with a ``_key`` of their own each, in the order of their ids.
+
+    Ids can be missing or repeat. Documents without an id come before all others if
+    ``missing`` is 0 and after them if it is 2.
+    """
+    place = F.when(F.col("doc_id").isNull(), missing).otherwise(1)
+    key = F.struct(place.alias("place"), F.col("doc_id").alias("id"), F.monotonically_increasing_id().alias("row"))
+    return cut_lineage(docs.withColumn("_key", key), "keyed-documents")
+
+
 def drop_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep one document of each text."""
-    kept = exact_duplicates.deduplicate(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Keep one document of each text, that of the largest id; one without an id only if no copy has one."""
+    keyed = with_row_keys(docs, missing=0)
+    kept = exact_duplicates.deduplicate(keyed, id_col="_key").where("kept").select("_key")
+    return keyed.join(kept, "_key", "left_semi").select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    kept = near_duplicates.near_duplicate_groups(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Keep one document of each group of near-duplicates, that of the smallest id; one without an id only if no other has one."""
+    keyed = with_row_keys(docs, missing=2)
+    kept = near_duplicates.near_duplicate_groups(keyed, id_col="_key").where("kept").select("_key")
+    return keyed.join(kept, "_key", "left_semi").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
