@@ -15,6 +15,8 @@ from arrondi.llm import exact_duplicates, near_duplicates, packing, secret_scan,
 from arrondi.session import cut_lineage
 
 TOXIC_SCORE = 0.3
+# Documents that share this part of their wording are near-duplicates.
+NEAR_PERCENT = 80
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -44,7 +46,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFram
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates, that of the smallest id; one without an id only if no other has one."""
     keyed = with_row_keys(docs, missing=2)
-    kept = near_duplicates.near_duplicate_groups(keyed, id_col="_key").where("kept").select("_key")
+    kept = near_duplicates.near_duplicate_groups(keyed, id_col="_key", percent=NEAR_PERCENT).where("kept").select("_key")
     return keyed.join(kept, "_key", "left_semi").select(*docs.columns)
 
 

@@ -23,3 +23,10 @@ def test_one_document_of_each_text_stays(spark):
 def test_one_document_of_each_near_duplicate_group_stays(spark):
     want = [(None, UNIQUE), (1, COPIED), (2, OTHER), (None, None)]
     assert _kept(spark, corpus_pipeline.drop_near_copies, ROWS) == sorted(want, key=str)
+
+
+def test_documents_that_share_four_fifths_are_near_duplicates(spark):
+    words = [f"w{k}" for k in range(54)]
+    changed = [*words[:27], "changed", *words[28:]]  # 45 of 55 five-word shingles are shared
+    rows = [(1, " ".join(words)), (2, " ".join(changed))]
+    assert _kept(spark, corpus_pipeline.drop_near_copies, rows) == rows[:1]
