@@ -49,7 +49,7 @@ def equal_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def corpus_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """How well the rest of the corpus predicts every document's wording."""
-    return ngram_scores.score_documents(_documents(spark, base_dir))
+    return ngram_scores.score_documents(_documents(spark, base_dir), order=3)
 
 
 def copied_passages(spark: SparkSession, base_dir: str) -> DataFrame:

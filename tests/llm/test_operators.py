@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 import tiktoken
 
-from arrondi.llm import byte_pairs, exact_duplicates, fingerprints, near_duplicates, ngram_scores, packing, passages, secret_scan, toxicity
+from arrondi.llm import byte_pairs, exact_duplicates, fingerprints, near_duplicates, ngram_scores, packing, passages, queries, secret_scan, toxicity
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -141,6 +141,27 @@ def test_scores_equal_direct_backoff(spark, monkeypatch):
         assert r.log_score == pytest.approx(score)
 
 
+def test_corpus_scores_judge_words_by_two_words_before(spark, tmp_path):
+    texts = _corpus(random.Random(9), 30)
+    _frame(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    words = {k: WORD.findall(t) for k, t in texts.items()}
+    own = {k: Counter(tuple(w[i - m : i + 1]) for m in (0, 1, 2) for i in range(m, len(w))) for k, w in words.items()}
+    every = sum(own.values(), Counter())
+    total = sum(map(len, words.values()))
+    for r in queries.corpus_scores(spark, str(tmp_path)).collect():
+        w, score = words[r.doc_id], 0.0
+        count = lambda gram: every[gram] - own[r.doc_id][gram]
+        for i in range(len(w)):
+            three, two = tuple(w[i - 2 : i + 1]) if i > 1 else (), tuple(w[i - 1 : i + 1]) if i else ()
+            if count(three):
+                score += log(count(three) / count(three[:2]))
+            elif count(two):
+                score += log(0.4) + log(count(two) / count(two[:1]))
+            else:
+                score += 2 * log(0.4) + log(max(count((w[i],)), 0.4) / (total - len(w)))
+        assert r.log_score == pytest.approx(score)
+
+
 def test_passages_are_found_inside_other_text(spark):
     rng = random.Random(7)
     texts = {k: _sentences(rng, 20) for k in range(12)}
