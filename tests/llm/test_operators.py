@@ -174,6 +174,28 @@ def test_passages_are_found_inside_other_text(spark):
     assert {r.doc_id: r.removable_words > 0 for r in found} == {3: False, 8: True}
 
 
+def test_copies_are_found_to_their_exact_ends(spark):
+    rng = random.Random(11)
+    plain = lambda n: " ".join(f"w{rng.randrange(10_000)}" for _ in range(n))
+    texts, copies = {k: plain(200) for k in range(40)}, {}
+    for k in range(0, 40, 2):
+        copy = plain(30 + k)
+        for j in (k, k + 1):
+            texts[j] = f"{plain(rng.randint(1, 90))} {copy} {texts[j]}"
+            copies[j] = copy
+    # One more document holds all of another, and the last has only a part of one.
+    texts[40] = f"{plain(90)} {texts[2]}"
+    texts[41] = " ".join(texts[10].split()[-35:-3])
+    found = {k: [] for k in texts}
+    for r in passages.repeated_passages(_frame(spark, texts)).collect():
+        found[r.doc_id].append((texts[r.doc_id].encode()[r.start : r.end].decode(), r.n_words, r.removable_words, r.keep_id))
+    want = {k: [(c, len(c.split()), len(c.split()) * (k % 2), k - k % 2)] for k, c in copies.items()}
+    size = len(texts[2].split())
+    want |= {2: [(texts[2], size, 0, 2)], 40: [(texts[2], size, size, 2)], 41: [(texts[41], 32, 32, 10)]}
+    want[10] = [*want[10], (texts[41], 32, 0, 10)]
+    assert {k: sorted(v) for k, v in found.items()} == {k: sorted(v) for k, v in want.items()}
+
+
 def test_fingerprints_measure_shared_paragraphs(spark):
     rng = random.Random(8)
     texts = {k: "\n".join(_sentences(rng, 1) for _ in range(60)) for k in range(8)}
