@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arrondi.llm import byte_pairs, chats, exact_duplicates, fingerprints, near_duplicates, ngram_scores, packing, passages, secret_scan, toxicity
+from arrondi.llm import byte_pairs, chats, exact_duplicates, fingerprints, near_duplicates, ngram_scores, packing, passages, secret_scan
+from arrondi.llm import token_files, toxicity
+from arrondi.session import work_path
 
 
 def _documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -81,3 +83,10 @@ def secret_findings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Possible secrets in all documents, by digest instead of value, and how likely they are real."""
     found = secret_scan.find_secrets(_documents(spark, base_dir))
     return found.select("doc_id", F.sha2("value", 256).alias("value_sha256"), F.length("value").alias("length"), "score", "is_secret")
+
+
+def stored_token_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Place, length and checksum of every document's ids in binary files, as read back from them."""
+    folder = work_path(spark, "token_files")
+    token_files.write_token_files(_documents(spark, base_dir), _tokenizer("byte_bpe_50k.json"), folder)
+    return token_files.read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
