@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arrondi.llm import byte_pairs, chats, exact_duplicates, fingerprints, near_duplicates, ngram_scores, packing, passages, secret_scan
-from arrondi.llm import token_files, toxicity
+from arrondi.llm import byte_pairs, chats, exact_duplicates, fingerprints, near_duplicates, ngram_scores, packing
+from arrondi.llm import passages, secret_scan, token_files, toxicity
 from arrondi.session import work_path
 
 
