@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrondi.llm import byte_pairs, chats, exact_duplicates, fingerprints, near_duplicates, ngram_scores, packing
-from arrondi.llm import passages, secret_scan, token_files, toxicity
+from arrondi.llm import passages, phrases, secret_scan, token_files, toxicity
 from arrondi.session import work_path
 
 
@@ -90,3 +90,8 @@ def stored_token_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     folder = work_path(spark, "token_files")
     token_files.write_token_files(_documents(spark, base_dir), _tokenizer("byte_bpe_50k.json"), folder)
     return token_files.read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def language_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2000 firmest phrases of every language."""
+    return phrases.fixed_phrases(_documents(spark, base_dir))
