@@ -33,12 +33,12 @@ from arrondi.session import broadcast_if_small
 
 MAGIC = b"IDBITS01"
 BLOCK_IDS = 1 << 16
-# Ids after which a file ends; the document that passes the limit is still in it.
+# Ids after which a file ends, at the end of the megabyte of text that passes the limit.
 FILE_IDS = 1 << 23
 # Text that one task encodes.
 PART_BYTES = 64 << 20
 # Stretches of text that a worker carries from one slice to the next, at about 40 bytes each.
-REMEMBERED = 2_000_000
+REMEMBERED = 1_000_000
 
 _RANDOM = np.random.default_rng(7_004)
 _BYTE_VALUES = _RANDOM.integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -88,19 +88,34 @@ def unpack_bits(data: np.ndarray, bits: int, count: int) -> np.ndarray:
     return groups.reshape(-1)[:count]
 
 
-def token_file(ids: list[np.ndarray], names: pa.Array, bits: int, part: int = 0, first: int = 0) -> bytes:
-    """The bytes of a file with the ids of some documents, and the documents' own ids ``names``."""
-    counts = np.array([len(x) for x in ids], dtype=np.int64)
-    every = np.concatenate([np.zeros(0, "<u4"), *ids])
-    sink = pa.BufferOutputStream()
-    table = pa.record_batch([names, pa.array(counts)], names=["id", "n_tokens"])
-    with pa.ipc.new_stream(sink, table.schema) as stream:
-        stream.write_batch(table)
-    directory = sink.getvalue().to_pybytes()
-    blocks = [pack_bits(every[k : k + BLOCK_IDS], bits) for k in range(0, len(every), BLOCK_IDS)]
-    offsets = np.cumsum([0, *map(len, blocks)]).astype("<u8")
-    head = np.array([bits, BLOCK_IDS, part, first, len(every), len(directory)], dtype=">u8")
-    return b"".join([MAGIC, head.tobytes(), directory, offsets.tobytes(), *blocks])
+class FileWriter:
+    """Collects the ids of documents as packed blocks and makes a file of them."""
+
+    def __init__(self, bits: int, part: int = 0, first: int = 0) -> None:
+        self.bits, self.part, self.first, self.size = bits, part, first, 0
+        self.names, self.counts, self.blocks, self.rest = [], [], [], np.zeros(0, "<u4")
+
+    def add(self, ids: list[np.ndarray], names: pa.Array) -> None:
+        """Add documents by their ids' arrays and their own ids ``names``."""
+        self.names.append(names)
+        self.counts.extend([len(x) for x in ids])
+        waiting = np.concatenate([self.rest, *ids])
+        self.size += len(waiting) - len(self.rest)
+        full = len(waiting) // BLOCK_IDS * BLOCK_IDS
+        self.blocks.extend([pack_bits(waiting[k : k + BLOCK_IDS], self.bits) for k in range(0, full, BLOCK_IDS)])
+        self.rest = waiting[full:].copy()
+
+    def to_bytes(self) -> bytes:
+        """The whole file."""
+        blocks = [*self.blocks, pack_bits(self.rest, self.bits)] if len(self.rest) else self.blocks
+        sink = pa.BufferOutputStream()
+        table = pa.record_batch([pa.concat_arrays(self.names), pa.array(self.counts, pa.int64())], names=["id", "n_tokens"])
+        with pa.ipc.new_stream(sink, table.schema) as stream:
+            stream.write_batch(table)
+        directory = sink.getvalue().to_pybytes()
+        offsets = np.cumsum([0, *map(len, blocks)]).astype("<u8")
+        head = np.array([self.bits, BLOCK_IDS, self.part, self.first, self.size, len(directory)], dtype=">u8")
+        return b"".join([MAGIC, head.tobytes(), directory, offsets.tobytes(), *blocks])
 
 
 class TokenFile:
@@ -254,31 +269,15 @@ def _write_files(path: str, end_id: int, file_ids: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, part = _tokenizer(path), TaskContext.get().partitionId()
-        bits = max(tokenizer.bits, end_id.bit_length())
-        held, names, size, first = [], [], 0, 0
-
-        def close() -> pa.RecordBatch:
-            data = token_file(held, pa.concat_arrays(names), bits, part, first)
-            return pa.record_batch([pa.array([data], pa.binary())], names=["data"])
-
+        file = FileWriter(max(tokenizer.bits, end_id.bit_length()), part)
         for batch in batches:
-            texts = batch.column(1)
-            for a, b, data, offsets in text_slices(texts):
-                coded = [np.concatenate((ids, ending)) for ids in tokenizer.encode(data, offsets)]
-                ends = np.cumsum([len(x) for x in coded])
-                done = 0
-                while done < len(coded):
-                    past = ends[done - 1] if done else 0
-                    last = min(int(np.searchsorted(ends, past + file_ids - size)) + 1, len(coded))
-                    held.extend(coded[done:last])
-                    names.append(batch.column(0).slice(a + done, last - done))
-                    size += int(ends[last - 1] - past)
-                    done = last
-                    if size >= file_ids:
-                        yield close()
-                        held, names, size, first = [], [], 0, first + size
-        if held:
-            yield close()
+            for a, b, data, offsets in text_slices(batch.column(1)):
+                file.add([np.concatenate((ids, ending)) for ids in tokenizer.encode(data, offsets)], batch.column(0).slice(a, b - a))
+                if file.size >= file_ids:
+                    yield pa.record_batch([pa.array([file.to_bytes()], pa.binary())], names=["data"])
+                    file = FileWriter(file.bits, part, file.first + file.size)
+        if file.size:
+            yield pa.record_batch([pa.array([file.to_bytes()], pa.binary())], names=["data"])
 
     return run
 
