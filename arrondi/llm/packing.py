@@ -21,7 +21,7 @@ from arrondi.llm.hashing import Words, text_slices
 from arrondi.session import cut_lineage
 
 # Words that a worker carries from one batch to the next, at about 50 bytes each.
-REMEMBERED = 2_000_000
+REMEMBERED = 1_500_000
 GROUP_PIECES = 20_000
 _MARK = np.zeros(256, dtype=bool)
 _MARK[[ord(c) for c in ".,;:!?"]] = True
@@ -150,22 +150,25 @@ def _cut(path: str, end_id: int, length: int):
         tokenizer = _tokenizer(path)
         for batch in batches:
             column = batch.schema.names.index("_text")
-            row, start, ids, total = [], [], [], []
-            for k, whole in enumerate(tokenizer.encode(batch.column(column))):
-                whole = np.concatenate((whole, ending))
-                for at in range(0, len(whole), length):
-                    row.append(k)
-                    start.append(at)
-                    ids.append(whole[at : at + length].tobytes())
-                    total.append(len(whole))
-            part = batch.remove_column(column).take(pa.array(row, pa.int64()))
-            made = [
-                pa.array(start, pa.int64()),
-                pa.array([len(x) // 4 for x in ids], pa.int64()),
-                pa.array(total, pa.int64()),
-                pa.array(ids, pa.binary()),
-            ]
-            yield pa.record_batch([*part.columns, *made], names=[*part.schema.names, "start", "length", "doc_tokens", "ids"])
+            # A batch holds far more text than is worth having as ids at once.
+            for first, last, _, _ in text_slices(batch.column(column)):
+                texts = batch.slice(first, last - first)
+                row, start, ids, total = [], [], [], []
+                for k, whole in enumerate(tokenizer.encode(texts.column(column))):
+                    whole = np.concatenate((whole, ending))
+                    for at in range(0, len(whole), length):
+                        row.append(k)
+                        start.append(at)
+                        ids.append(whole[at : at + length].tobytes())
+                        total.append(len(whole))
+                part = texts.remove_column(column).take(pa.array(row, pa.int64()))
+                made = [
+                    pa.array(start, pa.int64()),
+                    pa.array([len(x) // 4 for x in ids], pa.int64()),
+                    pa.array(total, pa.int64()),
+                    pa.array(ids, pa.binary()),
+                ]
+                yield pa.record_batch([*part.columns, *made], names=[*part.schema.names, "start", "length", "doc_tokens", "ids"])
 
     return run
 
@@ -212,8 +215,7 @@ def _pack(capacity: int):
     def run(table: pa.Table) -> pa.Table:
         bins, offsets = first_fit_decreasing(table["length"].to_numpy(), capacity)
         group = table["packing_group"][0].as_py()
-        made = table.drop_columns("packing_group")
-        return made.append_column("sequence_id", pa.array((group << 32) + bins)).append_column("offset", pa.array(offsets))
+        return pa.table({"piece": table["piece"], "sequence_id": (group << 32) + bins, "offset": offsets})
 
     return run
 
@@ -223,12 +225,17 @@ def pack(pieces: DataFrame, capacity: int = 4096, group_pieces: int = GROUP_PIEC
 
     ``pieces`` has a column length of 1 to ``capacity``; all its other columns stay. Groups
     hold about ``group_pieces`` pieces each, dealt by a hash of their place in the written
-    table, so neither long documents nor repeated rows gather in one task. A sequence's
-    pieces follow each other from offset 0 without gaps. Sequence ids are unique but not
-    consecutive. An empty table gives an empty table.
+    table, so neither long documents nor repeated rows gather in one task. Only lengths are
+    dealt; the pieces themselves are joined to their places. A sequence's pieces follow each
+    other from offset 0 without gaps. Sequence ids are unique but not consecutive. An empty
+    table gives an empty table.
     """
-    pieces = cut_lineage(pieces.drop("sequence_id", "offset"), "pieces")
+    pieces = pieces.drop("sequence_id", "offset")
+    key = "piece"
+    while key in pieces.columns:
+        key += "_"
+    pieces = cut_lineage(pieces.withColumn(key, F.monotonically_increasing_id()), "pieces")
     groups = max(1, round(pieces.count() / group_pieces))
-    dealt = pieces.withColumn("packing_group", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)))
-    schema = pieces.select("*").schema.add("sequence_id", "long").add("offset", "long")
-    return dealt.groupBy("packing_group").applyInArrow(_pack(capacity), schema)
+    dealt = pieces.select(F.col(key).alias("piece"), F.col("length").cast("long"), F.pmod(F.xxhash64(key), F.lit(groups)).alias("packing_group"))
+    places = dealt.groupBy("packing_group").applyInArrow(_pack(capacity), "piece long, sequence_id long, offset long")
+    return pieces.join(places.withColumnRenamed("piece", key), key).drop(key)
