@@ -7,6 +7,11 @@ It is cut into ranges by the phrases' first two words, so that the automata of o
 can be united, and their counts added, on their own. A range that a very common beginning
 makes too large is cut again by the third word. Phrases that reach the least count stay as
 automata of their own, in which the counts of all parts of longer phrases are looked up.
+
+Words and pairs are counted first. A phrase of three words can be no more common than the
+pairs in it, so those with a rare pair are never built. A bitmap of fixed size tells which
+pairs are common: the more pairs share its bits, the fewer rare ones it finds, but no
+common one is missed.
 """
 
 from __future__ import annotations
@@ -18,6 +23,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,13 +33,17 @@ from arrondi.session import broadcast_if_small, cut_lineage
 
 MOST_WORDS = 3
 # Words of a shard; fewer than 2**21 different ones fit the sort key.
-SHARD_WORDS = 2_000_000
+SHARD_WORDS = 1_000_000
 # Text whose phrases make one range.
-RANGE_BYTES = 24 << 20
+RANGE_BYTES = 64 << 20
 # Phrases of all shards in one range, beyond which it is cut again.
-RANGE_PHRASES = 12_000_000
+RANGE_PHRASES = 30_000_000
 # Ranges, as a power of two, that one exchange tells apart.
 EXCHANGE_BITS = 6
+# Shared counters that rule out rare phrases, as a power of two.
+COUNTER_BITS = 23
+# Bits that tell common pairs of words, as a power of two.
+SIEVE_BITS = 26
 # Lookups in one task.
 LOOKUPS = 2_000_000
 _BREAK = np.arange(256, dtype=np.uint8)
@@ -139,35 +150,47 @@ class CountAutomaton:
         return count
 
     def to_bytes(self) -> bytes:
-        """A compact form: labels by their place among the different ones, all numbers as short as possible."""
+        """A compressed form: labels by their place among the different ones, all numbers as short as possible."""
         names, labels = np.unique(self.labels, return_inverse=True)
-        small = [x.astype(np.min_scalar_type(int(x.max(initial=0)))) for x in (labels, self.weights, self.targets, self.first)]
-        return pickle.dumps((self.root, names, *small), protocol=5)
+        parts = (labels, self.weights, self.targets, np.diff(self.first))
+        small = [x.astype(np.min_scalar_type(int(x.max(initial=0)))) for x in parts]
+        return zstandard.compress(pickle.dumps((self.root, names, *small), protocol=5), 1)
 
     @classmethod
     def from_bytes(cls, data: bytes) -> CountAutomaton:
         made = cls.__new__(cls)
-        made.root, names, labels, *rest = pickle.loads(data)
-        made.labels = names[labels]
-        made.weights, made.targets, made.first = (x.astype(np.int64) for x in rest)
+        made.root, names, labels, weights, targets, sizes = pickle.loads(zstandard.decompress(data))
+        made.labels, made.weights, made.targets = names[labels], weights.astype(np.int64), targets.astype(np.int64)
+        made.first = np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
         return made
 
 
-def _place(words: np.ndarray, bits: int) -> np.ndarray:
+def _place(first: np.ndarray, second: np.ndarray, bits: int) -> np.ndarray:
     """The range of every phrase, set by its first two words; ranges of more bits lie within those of fewer."""
-    place = mix(words[:, 0] + mix(words[:, 1] + np.uint64(1)))
-    return (place >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(words), np.int64)
+    place = mix(first + mix(second + np.uint64(1)))
+    return (place >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(first), np.int64)
+
+
+def _counter(words: np.ndarray) -> np.ndarray:
+    return (mix(words[:, 0] + mix(words[:, 1] + mix(words[:, 2]))) >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
 
 
-def unite(automata: list[CountAutomaton], least: int = 1) -> tuple[np.ndarray, np.ndarray]:
+def unite(automata: list[bytes], least: int = 1) -> tuple[np.ndarray, np.ndarray]:
     """The sorted phrases of all automata with their counts added up, from a count of ``least``."""
-    found = [a.phrases() for a in automata]
-    words, counts = np.concatenate([w for w, _ in found]), np.concatenate([c for _, c in found])
+    totals = np.zeros(1 << COUNTER_BITS if least > 1 else 0, np.int64)
     if least > 1:
         # Phrases share counters, so one below ``least`` rules out every phrase on it.
-        counter = (mix(words[:, 0] + mix(words[:, 1] + mix(words[:, 2]))) >> np.uint64(42)).astype(np.int64)
-        may = np.bincount(counter, counts, 1 << 22)[counter] >= least
-        words, counts = words[may], counts[may]
+        for data in automata:
+            words, counts = CountAutomaton.from_bytes(data).phrases()
+            np.add.at(totals, _counter(words), counts)
+    found = []
+    for data in automata:
+        words, counts = CountAutomaton.from_bytes(data).phrases()
+        if least > 1:
+            may = totals[_counter(words)] >= least
+            words, counts = words[may], counts[may]
+        found.append((words, counts))
+    words, counts = np.concatenate([w for w, _ in found]), np.concatenate([c for _, c in found])
     order = np.lexsort(words.T[::-1])
     words, counts = words[order], counts[order]
     new = np.ones(len(words), dtype=bool)
@@ -184,17 +207,18 @@ def unite(automata: list[CountAutomaton], least: int = 1) -> tuple[np.ndarray, n
 _PART = "lang string, range long, phrases long, words long, automaton binary, names binary"
 
 
-def _parts(lang: str, words: np.ndarray, counts: np.ndarray, names: dict[int, bytes] | None, bits: int, total: int = 0) -> pa.RecordBatch:
-    """Sorted phrases as one automaton for each range, with the spelling of its single words."""
-    place = _place(words, bits)
+def _parts(lang: str, place: np.ndarray, phrases, total: int = 0) -> pa.RecordBatch:
+    """One automaton for each range, with the spelling of its single words.
+
+    ``place`` is the range of each of the sorted phrases, and ``phrases`` gives the words and
+    counts of some of them and the spelling of the single words among those.
+    """
     order = np.argsort(place, kind="stable")
-    words, counts, place = words[order], counts[order], place[order]
-    cuts = np.flatnonzero(np.diff(place, prepend=-1))
+    cuts = np.flatnonzero(np.diff(place[order], prepend=-1))
     rows = []
-    for a, b in zip(cuts.tolist(), np.append(cuts[1:], len(place)).tolist()):
-        single = words[a:b][words[a:b, 1] == 0, 0]
-        spelt = b"\n".join([names[w] for w in single.tolist()])
-        rows.append((lang, int(place[a]), b - a, total if not rows else 0, CountAutomaton(words[a:b], counts[a:b]).to_bytes(), spelt))
+    for at in np.split(order, cuts[1:]) if len(order) else []:
+        words, counts, names = phrases(at)
+        rows.append((lang, int(place[at[0]]), len(at), 0 if rows else total, CountAutomaton(words, counts).to_bytes(), b"\n".join(names)))
     types = (pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary())
     columns = list(zip(*rows)) or [()] * len(types)
     return pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], names=[c.split()[0] for c in _PART.split(", ")])
@@ -213,31 +237,40 @@ class Shard:
             breaks = np.concatenate(([0], np.cumsum(data == 10)))[words.start]
             text = np.searchsorted(offsets, words.start, side="right")
             joined = np.append((breaks[1:] == breaks[:-1]) & (text[1:] == text[:-1]), False)[: len(words)]
-            self.held.append((np.maximum(words.hash, np.uint64(1)), joined, words.start + self.bytes, words.end + self.bytes, data))
+            self.held.append((np.maximum(words.hash, np.uint64(1)), joined, (words.start + self.bytes).astype("u4"), (words.end + self.bytes).astype("u4"), data))
             self.size += len(words)
             self.bytes += len(data)
 
-    def count(self, lang: str, bits: int) -> Iterator[pa.RecordBatch]:
-        """Automata of all phrases, for SHARD_WORDS first words at a time."""
+    def count(self, lang: str, bits: int, sieve: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+        """Automata for SHARD_WORDS first words at a time: of words and pairs, or of three words if there is a ``sieve``."""
         hashes, joined, start, end, data = (np.concatenate(x) for x in zip(*self.held))
+        self.held = []
         for a in range(0, len(hashes), SHARD_WORDS):
             n = min(SHARD_WORDS, len(hashes) - a)
             some, sample, word = np.unique(hashes[a : a + n + 2], return_index=True, return_inverse=True)
-            raw, at = _LOWER[data[start[a] : end[min(a + n + 1, len(end) - 1)]]].tobytes(), sample + a
-            spans = zip((start[at] - start[a]).tolist(), (end[at] - start[a]).tolist())
-            names = {h: raw[x:y] for h, (x, y) in zip(some.tolist(), spans)}
             word = np.append(word + 1, [0, 0])
+            some = np.append(np.zeros(1, np.uint64), some)
             two = np.append(joined[a : a + n + 2], [False, False])
-            three = two[:n] & two[1 : n + 1]
-            one = word[:n] << 42
-            pairs = one | word[1 : n + 1] << 21
-            keys, counts = np.unique(np.concatenate((one, pairs[two[:n]], (pairs | word[2 : n + 2])[three])), return_counts=True)
-            some = np.concatenate((np.zeros(1, np.uint64), some))
-            phrases = np.stack([some[keys >> 42], some[keys >> 21 & 0x1FFFFF], some[keys & 0x1FFFFF]], axis=1)
-            yield _parts(lang, phrases, counts, names, bits, n)
-
-
-def _count_shards(bits: int):
+            keys = word[:n] << 42 | word[1 : n + 1] << 21
+            if sieve is None:
+                keys = np.concatenate((word[:n] << 42, keys[two[:n]]))
+            else:
+                common = np.append(hashes[a : a + n + 2], np.zeros(2, np.uint64))
+                bit = _place(common[:-1], common[1:], SIEVE_BITS)
+                common = two[:-1] & (sieve[bit >> 3] >> (bit & 7) & 1).astype(bool)[: len(two) - 1]
+                keys = (keys | word[2 : n + 2])[common[:n] & common[1 : n + 1]]
+            keys, counts = np.unique(keys, return_counts=True)
+            place = _place(some[keys >> 42], some[keys >> 21 & 0x1FFFFF], bits)
+
+            def phrases(at: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+                single = sample[(keys[at][keys[at] << 22 == 0] >> 42) - 1] + a
+                names = [data[x:y] for x, y in zip(start[single].tolist(), end[single].tolist())]
+                return np.stack([some[keys[at] >> k & 0x1FFFFF] for k in (42, 21, 0)], axis=1), counts[at], [_LOWER[x].tobytes() for x in names]
+
+            yield _parts(lang, place, phrases, n)
+
+
+def _count_shards(bits: int, sieve: Broadcast | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shards: dict[str, Shard] = {}
         for batch in batches:
@@ -248,19 +281,19 @@ def _count_shards(bits: int):
                     shards.setdefault(lang, Shard()).add(texts.slice(a, 1000))
                     if sum(s.size for s in shards.values()) >= SHARD_WORDS:
                         for name, shard in shards.items():
-                            yield from shard.count(name, bits)
+                            yield from shard.count(name, bits, sieve and sieve.value)
                         shards = {}
         for name, shard in shards.items():
             if shard.size:
-                yield from shard.count(name, bits)
+                yield from shard.count(name, bits, sieve and sieve.value)
 
     return run
 
 
-def _spellings(automata: list[CountAutomaton], spelt: list[bytes]) -> dict[int, bytes]:
+def _spellings(automata: list[bytes], spelt: list[bytes]) -> dict[int, bytes]:
     names: dict[int, bytes] = {}
-    for automaton, words in zip(automata, spelt):
-        names.update(zip(automaton.single_words().tolist(), words.split(b"\n")))
+    for data, words in zip(automata, spelt):
+        names.update(zip(CountAutomaton.from_bytes(data).single_words().tolist(), words.split(b"\n")))
     return names
 
 
@@ -268,9 +301,14 @@ def _unite_parts(bits: int, least: int):
     """Unite the automata of a range; the result is cut into ranges of ``bits``."""
 
     def run(rows: pa.Table) -> pa.Table:
-        automata = [CountAutomaton.from_bytes(x) for x in rows["automaton"].to_pylist()]
+        automata = rows["automaton"].to_pylist()
         words, counts = unite(automata, least)
-        return pa.Table.from_batches([_parts(rows["lang"][0].as_py(), words, counts, _spellings(automata, rows["names"].to_pylist()), bits)])
+        names = _spellings(automata, rows["names"].to_pylist())
+
+        def phrases(at: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+            return words[at], counts[at], [names[w] for w in words[at][words[at, 1] == 0, 0].tolist()]
+
+        return pa.Table.from_batches([_parts(rows["lang"][0].as_py(), _place(words[:, 0], words[:, 1], bits), phrases)])
 
     return run
 
@@ -279,7 +317,7 @@ def _cut_by_last_word(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     """Cut automata into as many as ``cuts`` says, by the phrases' third word."""
     for batch in batches:
         for row in batch.to_pylist():
-            words, counts = unite([CountAutomaton.from_bytes(row["automaton"])])
+            words, counts = unite([row["automaton"]])
             cut = (mix(words[:, 2]) % np.uint64(row["cuts"])).astype(np.int64)
             single = int(mix(np.zeros(1, np.uint64))[0]) % row["cuts"]
             for k in np.unique(cut).tolist():
@@ -288,18 +326,14 @@ def _cut_by_last_word(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
                 yield pa.RecordBatch.from_pylist([made], schema=batch.schema)
 
 
-def count_phrases(docs: DataFrame, text_col: str, lang_col: str, least: int) -> tuple[DataFrame, DataFrame, int]:
-    """Count all phrases of up to three words in every language.
+def count_phrases(texts: DataFrame, least: int, bits: int, sieve: Broadcast | None = None) -> tuple[DataFrame, DataFrame]:
+    """Count the words and pairs in ``texts`` (lang, text), or with a ``sieve`` the phrases of three words that pass it.
 
-    Return the automata of phrases with a count of ``least`` or more, with the spelling of
-    their single words, the number of all words by language, and the bits of a range.
+    Return automata of the phrases with a count of ``least`` or more, one or more for each
+    of 2**``bits`` ranges and language, and the number of all words by language.
     """
-    texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"),
-                        F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary").alias("text"))
-    size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
-    bits = max(0, math.ceil(math.log2(max(size / RANGE_BYTES, 1))))
     told = min(bits, EXCHANGE_BITS)
-    parts = cut_lineage(texts.mapInArrow(_count_shards(told), _PART), "shard_phrases")
+    parts = cut_lineage(texts.mapInArrow(_count_shards(told, sieve), _PART), "shard_phrases")
     totals = parts.groupBy("lang").agg(F.sum("words").alias("n"))
     while told < bits:
         # Unite some shards at a time before finer ranges are told apart, so that parts don't multiply.
@@ -311,7 +345,23 @@ def count_phrases(docs: DataFrame, text_col: str, lang_col: str, least: int) ->
     parts = parts.join(broadcast_if_small(cuts), ["lang", "range"]).withColumn("cut", F.lit(0).cast("long"))
     large = parts.where("cuts > 1")
     parts = parts.where("cuts = 1").unionByName(large.mapInArrow(_cut_by_last_word, large.schema))
-    return cut_lineage(parts.groupBy("lang", "range", "cut").applyInArrow(_unite_parts(bits, least), _PART), "phrases"), totals, bits
+    return cut_lineage(parts.groupBy("lang", "range", "cut").applyInArrow(_unite_parts(bits, least), _PART), "phrases"), totals
+
+
+def _common_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for data in batch.column(0).to_pylist():
+            words, _ = CountAutomaton.from_bytes(data).phrases()
+            bits = np.unique(_place(*words[words[:, 1] != 0, :2].T, SIEVE_BITS))
+            yield pa.record_batch([pa.array(bits >> 6), pa.array(np.left_shift(np.int64(1), bits & 63))], names=["word", "bits"])
+
+
+def common_pairs(automata: DataFrame) -> Broadcast:
+    """A bitmap of 2**SIEVE_BITS bits with those of all pairs in the automata set."""
+    found = automata.select("automaton").mapInArrow(_common_bits, "word long, bits long").groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
+    sieve = np.zeros(1 << max(SIEVE_BITS - 6, 0), dtype="<i8")
+    sieve[found["word"].to_numpy()] = found["bits"].to_numpy()
+    return automata.sparkSession.sparkContext.broadcast(sieve.view(np.uint8))
 
 
 # ---------------------------------------------------------------------------
@@ -335,7 +385,7 @@ def _ask_parts(bits: int):
                         for side, (a, b) in enumerate(((0, cut), (cut, size))):
                             part = np.zeros((int(some.sum()), MOST_WORDS), np.uint64)
                             part[:, : b - a] = words[some, a:b]
-                            numbers = [_place(part, bits), *part[:, :2].T.copy().view(np.int64), *words[some].T.copy().view(np.int64), counts[some]]
+                            numbers = [_place(part[:, 0], part[:, 1], bits), *part[:, :2].T.copy().view(np.int64), *words[some].T.copy().view(np.int64), counts[some]]
                             columns = [pa.array([row["lang"]] * len(part), pa.string()), *map(pa.array, numbers),
                                        pa.array(np.full(len(part), 2 * cut - 2 + side, np.int32))]
                             yield pa.record_batch(columns, names=[c.split()[0] for c in _ASKED.split(", ")])
@@ -369,7 +419,7 @@ def _part_counts(automata: DataFrame, bits: int) -> DataFrame:
 def _spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in batch.to_pylist():
-            names = _spellings([CountAutomaton.from_bytes(row["automaton"])], [row["names"]]) if row["names"] else {}
+            names = _spellings([row["automaton"]], [row["names"]])
             words = np.fromiter(names, np.uint64, len(names)).view(np.int64)
             columns = [pa.array([row["lang"]] * len(words), pa.string()), pa.array(words), pa.array([n.decode() for n in names.values()], pa.string())]
             yield pa.record_batch(columns, names=["lang", "word", "name"])
@@ -392,7 +442,13 @@ def fixed_phrases(
     each time, and other columns are ignored. An empty table gives an empty result. Words are
     told apart by 64-bit hashes.
     """
-    automata, totals, bits = count_phrases(docs, text_col, lang_col, least)
+    texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"),
+                        F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary").alias("text"))
+    size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    bits = max(0, math.ceil(math.log2(max(size / RANGE_BYTES, 1))))
+    short, totals = count_phrases(texts, least, bits)
+    long, _ = count_phrases(texts, least, bits, common_pairs(short))
+    automata = short.unionByName(long)
     found = cut_lineage(_part_counts(automata, bits), "phrase_parts")
     pairs = F.explode(F.array(F.struct("w1", "w2"), F.struct(F.col("w2").alias("w1"), F.col("w3").alias("w2"))))
     longer = found.where("w3 <> 0").select("lang", "a", pairs.alias("pair")).groupBy("lang", "pair.w1", "pair.w2").agg(F.max("a").alias("within"))
