@@ -165,11 +165,15 @@ def round_even(c: str | Column, digits: int = 2) -> Column:
 
 
 def residual_columns(
-    actual: str | Column = "actual_price_m2", predicted: str | Column = "predicted_price_m2"
+    actual: str | Column = "actual_price_m2", predicted: str | Column = "predicted_price_m2", pct_digits: int | None = None
 ) -> dict[str, Column]:
-    """``error = predicted - actual``, ``abs_error``, ``pct_error`` (null when actual is 0) and ``abs_pct_error``."""
+    """``error = predicted - actual``, ``abs_error``, ``pct_error`` (null when actual is 0) and ``abs_pct_error``.
+
+    Percentages are rounded half to even to ``pct_digits`` places if it is given.
+    """
     error = col_(predicted) - col_(actual)
     pct = F.try_divide(error, col_(actual)) * F.lit(100.0)
+    pct = pct if pct_digits is None else round_even(pct, pct_digits)
     return {
         "error": error,
         "abs_error": F.abs(error),

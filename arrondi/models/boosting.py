@@ -45,6 +45,17 @@ class BoostParams:
     patience: int = 50
 
 
+def stopping_round(losses: Sequence[float], patience: int) -> tuple[int, bool]:
+    """The best round (from 1) before the first ``patience`` rounds without a lower loss, and whether they ran."""
+    best = 0
+    for k, loss in enumerate(losses):
+        if loss < losses[best]:
+            best = k
+        elif k - best >= patience:
+            return best + 1, True
+    return best + 1, False
+
+
 class _Fit:
     """The rows of one fit in one task, by bin, and what the tasks know together."""
 
@@ -106,15 +117,13 @@ class _Fit:
 
     def run(self) -> Iterator[tuple[int, list, float]]:
         """Yield every round's number, nodes and loss on the stopping rows, until they stop improving."""
-        best, best_round = math.inf, 0
+        losses = []
         for k in range(self.params.rounds):
             nodes = self.grow()
             error = (self.predicted - self.y)[~self.learns]
-            loss = math.sqrt(self.total(np.array([(error**2).sum()]))[0] / self.stopping) if self.stopping else math.nan
-            yield k, nodes, loss
-            if loss < best:
-                best, best_round = loss, k
-            elif self.stopping and k - best_round >= self.params.patience:
+            losses.append(math.sqrt(self.total(np.array([(error**2).sum()]))[0] / self.stopping) if self.stopping else math.nan)
+            yield k, nodes, losses[-1]
+            if self.stopping and stopping_round(losses, self.params.patience)[1]:
                 return
 
 

@@ -6,6 +6,7 @@ every report reads the residuals of those current scores.
 
 from __future__ import annotations
 
+import math
 import os
 from collections.abc import Sequence
 
@@ -15,13 +16,15 @@ from pyspark.sql import functions as F
 from arrondi.functions.columns import round_even
 from arrondi.operators import evaluation as ev
 from arrondi.plans.cache import stored
-from arrondi.session import work_path
+from arrondi.session import cut_lineage, work_path
 from arrondi.sources.export import export_csv_per_group, position_in_order
 from arrondi.sources.tables import read_table
 
 # The postal codes 75001 to 75020 and the years offered by default in the report filters.
 DEFAULT_ZONES = tuple(range(75001, 75021))
 DEFAULT_YEARS = (2024, 2025)
+# Training cells of one partition.
+FIT_ROWS = 1_000_000
 
 
 def latest_scores_table(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -313,12 +316,14 @@ def mean_panel_app_report(spark: SparkSession, base_dir: str, zones: Sequence[in
     filled = [f"{c}_filled" for c in features]
     forest = RandomForestRegressor(labelCol=target, numTrees=100, maxDepth=10, seed=42)
     steps = [Imputer(strategy="median", inputCols=features, outputCols=filled), VectorAssembler(inputCols=filled, outputCol="features"), forest]
-    # One order and one partitioning of the few cells, so that a seed draws the same rows each time.
-    train = cells.where((F.col("split") == "train") & F.col(target).isNotNull()).repartitionByRange(1, "code_postal", "annee_mois")
+    # A written table in one order and partitioning, so that a seed draws the same rows each time.
+    cells = cut_lineage(cells, "mean_panel_cells")
+    train = cells.where((F.col("split") == "train") & F.col(target).isNotNull())
+    train = train.repartitionByRange(math.ceil((train.count() + 1) / FIT_ROWS), "code_postal", "annee_mois")
     folder = work_path(spark, "mean_panel_report")
     Pipeline(stages=steps).fit(train.sortWithinPartitions("code_postal", "annee_mois")).save(f"{folder}/model")
     scored = PipelineModel.load(f"{folder}/model").transform(cells)
-    scored = scored.withColumnsRenamed({target: "actual_price_m2", "prediction": "predicted_price_m2"}).withColumns(residual_columns())
+    scored = scored.withColumnsRenamed({target: "actual_price_m2", "prediction": "predicted_price_m2"}).withColumns(residual_columns(pct_digits=2))
     columns = ["code_postal", "annee_mois", "split", "actual_price_m2", "predicted_price_m2", "error", "abs_error", "pct_error", "abs_pct_error"]
     scored.select(*columns, F.col("year").cast("int").alias("year")).write.parquet(f"{folder}/cells")
     cells = spark.read.parquet(f"{folder}/cells")

@@ -3,22 +3,14 @@
 The model panel is the feature panel joined with market activity. Fitted state is
 learned from training cells only; test cells never change a fitted value.
 Forests are grown by ``arrondi.models.trees``, single trees of all rows by
-``arrondi.models.split_search``; gradient
-boosting uses Spark ML's ``GBTRegressor`` with early stopping on the last 20% of the
-training cells in time order.
+``arrondi.models.split_search``. Boosted models are in ``arrondi.plans.boosting``.
 """
 
 from __future__ import annotations
 
-import math
 import os
-import random
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import StringIndexer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,9 +20,9 @@ from arrondi.models.split_search import best_splits, grow_tree
 from arrondi.models.trees import TREE_DRAWS, TreeParams, grow_trees, impurity_importance, node_table
 from arrondi.operators import evaluation as ev
 from arrondi.operators.forests import score_forests
-from arrondi.operators.panel import PANEL_KEYS, PANEL_MEDIANS
+from arrondi.operators.panel import PANEL_KEYS
 from arrondi.operators.splits import bootstrap_weights as draw_weights
-from arrondi.operators.splits import expanding_folds, positions
+from arrondi.operators.splits import positions
 from arrondi.plans.cache import remembered_state, stored
 from arrondi.plans.features import forest_panel, geo_centroids, panel_state, panel_table
 from arrondi.session import cut_lineage, work_path
@@ -39,10 +31,6 @@ from arrondi.sources.bundles import save_bundle
 KEYS = list(PANEL_KEYS)
 # Forest inputs: the 30 panel features and the cluster id.
 MODEL_FEATURES = (*FOREST_FEATURES, "geo_cluster")
-# Boosting inputs: 26 numeric features and three categories.
-BOOST_NUMERIC = (*[c for c in PANEL_MEDIANS if c not in ("price_per_sqrtm", "valeur_fonciere")],
-                 "longitude", "latitude", "code_postal", "historical_tx_count")
-BOOST_CATEGORIES = ("geo_cluster", "year", "month")
 
 
 # ---------------------------------------------------------------------------
@@ -137,11 +125,21 @@ def bootstrap_weights(spark: SparkSession, base_dir: str, n_trees: int = 200, se
     )
 
 
-def _metrics(pred: DataFrame) -> DataFrame:
+def fit_metrics(pred: DataFrame) -> DataFrame:
     res = pred.withColumn("error", F.col("predicted") - F.col("actual"))
     return ev.regression_metrics(res, ["split"], actual="actual").select("split", "n_rows", "mae", "rmse", "r2")
 
 
+def panel_parts(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+    """The fitted state that panel features come from, as parts of a model's bundle."""
+    state = panel_state(spark, base_dir)
+    return {
+        "centroids": geo_centroids(spark, base_dir),
+        "station_statistics": spark.read.parquet(state["station_statistics"]),
+        "start_and_centre": spark.read.parquet(state["start_and_centre"]),
+    }
+
+
 def _fit_forest(spark: SparkSession, base_dir: str, name: str, n_trees: int, params: TreeParams) -> dict[str, str]:
     pre = preprocessor(spark, base_dir, MODEL_FEATURES)
     rows = _tree_rows(train_cells(spark, base_dir), pre, scaled=True)
@@ -154,22 +152,19 @@ def _fit_forest(spark: SparkSession, base_dir: str, name: str, n_trees: int, par
     inputs = {f: F.col("num__" + f) for f in MODEL_FEATURES}
     pred = score_forests(prepared, table, inputs, KEYS, root=1).join(
         prepared.select(*KEYS, F.col(TARGET).alias("actual")), KEYS)
-    state = panel_state(spark, base_dir)
-    save_bundle(spark, os.path.join(folder, "bundle"), {
+    save_bundle(spark, os.path.join(folder, "bundle"), panel_parts(spark, base_dir) | {
         "feature_order": spark.createDataFrame(list(enumerate(MODEL_FEATURES)), "position int, feature string"),
         "fill_values": pre.fills_table,
         "scaling": pre.scaling_table,
-        "centroids": geo_centroids(spark, base_dir),
-        "station_statistics": spark.read.parquet(state["station_statistics"]),
-        "start_and_centre": spark.read.parquet(state["start_and_centre"]),
         "tree_nodes": table,
         "raw_nodes": nodes,
-        "fit": _metrics(pred),
+        "importance": impurity_importance(nodes, MODEL_FEATURES),
+        "fit": fit_metrics(pred),
     })
     return {"bundle": os.path.join(folder, "bundle")}
 
 
-def _forest_state(spark: SparkSession, base_dir: str, name: str) -> dict[str, str]:
+def forest_state(spark: SparkSession, base_dir: str, name: str) -> dict[str, str]:
     if name == "random_forest":
         params = TreeParams("squared_error", max_depth=25, min_split=25, min_leaf=1, seed=42)
         return remembered_state(spark, name, base_dir, lambda: _fit_forest(spark, base_dir, name, 250, params))
@@ -179,170 +174,23 @@ def _forest_state(spark: SparkSession, base_dir: str, name: str) -> dict[str, st
 
 def train_random_forest(spark: SparkSession, base_dir: str) -> DataFrame:
     """The tuned squared-error forest (250 trees, depth 25, 25 rows to split): fit on each split."""
-    return spark.read.parquet(os.path.join(_forest_state(spark, base_dir, "random_forest")["bundle"], "fit"))
+    return spark.read.parquet(os.path.join(forest_state(spark, base_dir, "random_forest")["bundle"], "fit"))
 
 
 def train_absolute_error_forest(spark: SparkSession, base_dir: str) -> DataFrame:
     """The baseline forest (200 trees, depth 30, 15 rows to split, absolute error, median leaves)."""
-    return spark.read.parquet(os.path.join(_forest_state(spark, base_dir, "absolute_forest")["bundle"], "fit"))
+    return spark.read.parquet(os.path.join(forest_state(spark, base_dir, "absolute_forest")["bundle"], "fit"))
 
 
 def model_feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
     """The tuned forest's impurity-decrease importance of each of its 31 features."""
-    nodes = spark.read.parquet(os.path.join(_forest_state(spark, base_dir, "random_forest")["bundle"], "raw_nodes"))
+    nodes = spark.read.parquet(os.path.join(forest_state(spark, base_dir, "random_forest")["bundle"], "raw_nodes"))
     return impurity_importance(nodes, MODEL_FEATURES)
 
 
 def save_model_bundle(spark: SparkSession, base_dir: str) -> DataFrame:
     """The saved bundle of the tuned forest: one row per stored part and its location."""
-    return spark.read.parquet(os.path.join(_forest_state(spark, base_dir, "random_forest")["bundle"], "manifest"))
-
-
-# ---------------------------------------------------------------------------
-# Gradient boosting
-# ---------------------------------------------------------------------------
-
-
-def _boost_frame(spark: SparkSession, base_dir: str) -> DataFrame:
-    panel = model_panel(spark, base_dir)
-    return panel.select(*KEYS, F.col(TARGET).cast("double").alias("label"),
-                        *[F.col(c).cast("double").alias(f"num__{c}") for c in BOOST_NUMERIC],
-                        *[F.col(c).cast("string").alias(f"{c}_text") for c in BOOST_CATEGORIES])
-
-
-def _boost_pipeline(train: DataFrame, max_iter: int, rate: float, depth: int, seed: int):
-    indexers = [StringIndexer(inputCol=f"{c}_text", outputCol=f"{c}_index", stringOrderType="alphabetAsc",
-                              handleInvalid="keep") for c in BOOST_CATEGORIES]
-    assembler = VectorAssembler(inputCols=[*[f"num__{c}" for c in BOOST_NUMERIC], *[f"{c}_index" for c in BOOST_CATEGORIES]],
-                                outputCol="features", handleInvalid="keep")
-    gbt = GBTRegressor(labelCol="label", featuresCol="features", maxIter=max_iter, stepSize=rate, maxDepth=depth,
-                       seed=seed, maxBins=64)
-    return Pipeline(stages=[*indexers, assembler, gbt]).fit(train)
-
-
-def _with_time_position(cells: DataFrame) -> DataFrame:
-    return positions(cells, ("year", "month"), ("code_postal",), "__pos").crossJoin(
-        F.broadcast(cells.agg(F.count("*").alias("__n"))))
-
-
-def stopping_round(losses: Sequence[float], patience: int) -> tuple[int, bool]:
-    """The best round (from 1) before the first ``patience`` rounds without a lower loss, and whether they ran."""
-    best = 0
-    for k, loss in enumerate(losses):
-        if loss < losses[best]:
-            best = k
-        elif k - best >= patience:
-            return best + 1, True
-    return best + 1, False
-
-
-def fit_boosted(train: DataFrame, rate: float, depth: int = 6, max_iter: int = 1000, patience: int = 50,
-                seed: int = 42, holdout: float = 0.2):
-    """Boosting with early stopping on the last ``holdout`` share of ``train`` in time order.
-
-    Rounds are fitted in growing batches: since the fit is deterministic, the first r
-    trees do not depend on the number of rounds requested, so the validation curve of
-    a longer fit extends a shorter one. Fitting stops once the best round is followed
-    by ``patience`` rounds or ``max_iter`` is reached; the kept model is refitted with
-    exactly the best number of rounds. Returns the model, the curve up to the last
-    round the patience rule runs, and the best round (from 1).
-    """
-    placed = _with_time_position(train)
-    cut = F.floor(F.lit(1 - holdout) * F.col("__n"))
-    fit_part = placed.where(F.col("__pos") < cut).drop("__pos", "__n").coalesce(1).cache()
-    valid_part = placed.where(F.col("__pos") >= cut).drop("__pos", "__n").coalesce(1).cache()
-    rounds = min(max_iter, max(patience * 4, int(math.ceil(20 / rate))))
-    while True:
-        model = _boost_pipeline(fit_part, rounds, rate, depth, seed)
-        prepared = model.transform(valid_part)
-        curve = [math.sqrt(v) for v in model.stages[-1].evaluateEachIteration(prepared, "squared")]
-        best, stopped = stopping_round(curve, patience)
-        if stopped or rounds >= max_iter:
-            break
-        rounds = min(max_iter, max(rounds * 2, best + patience))
-    ran = min(max_iter, best + patience)
-    kept = model if best == rounds else _boost_pipeline(fit_part, best, rate, depth, seed)
-    fit_part.unpersist()
-    valid_part.unpersist()
-    return kept, curve[:ran], best
-
-
-def _boosting_state(spark: SparkSession, base_dir: str) -> dict[str, str]:
-    def build() -> dict[str, str]:
-        data = _boost_frame(spark, base_dir)
-        train = data.where(F.col("split") == "train")
-        model, curve, best = fit_boosted(train, rate=0.1)
-        pred = model.transform(data).select(*KEYS, F.col("prediction").alias("predicted"), F.col("label").alias("actual"))
-        fit = _metrics(pred).withColumn("best_iteration", F.lit(best))
-        folder = work_path(spark, "boosted_trees")
-        state = panel_state(spark, base_dir)
-        save_bundle(spark, os.path.join(folder, "bundle"), {
-            "feature_order": spark.createDataFrame(
-                list(enumerate([*BOOST_NUMERIC, *BOOST_CATEGORIES])), "position int, feature string"),
-            "categories": categories(panel_table(spark, base_dir)),
-            "centroids": geo_centroids(spark, base_dir),
-            "station_statistics": spark.read.parquet(state["station_statistics"]),
-            "start_and_centre": spark.read.parquet(state["start_and_centre"]),
-            "fit": fit,
-            "curve": spark.createDataFrame([(i + 1, float(v), i + 1 == best) for i, v in enumerate(curve)],
-                                           "round int, validation_loss double, is_best boolean"),
-        }, {"model": model})
-        return {"bundle": os.path.join(folder, "bundle")}
-
-    return remembered_state(spark, "boosted_trees", base_dir, build)
-
-
-def train_boosted_trees(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Gradient-boosted trees with categorical cluster, year and month and early stopping: fit per split."""
-    return spark.read.parquet(os.path.join(_boosting_state(spark, base_dir)["bundle"], "fit"))
-
-
-def early_stopping_rounds(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Validation RMSE per boosting round up to the round early stopping ends on, best marked."""
-    return spark.read.parquet(os.path.join(_boosting_state(spark, base_dir)["bundle"], "curve"))
-
-
-def tune_boosted_random_search(spark: SparkSession, base_dir: str, n_iter: int = 20, seed: int = 42) -> DataFrame:
-    """Randomised search of boosting settings over three expanding time folds, then a refit of the best.
-
-    The space has one combination, so the draw keeps one candidate. Folds run concurrently.
-    """
-    space = [(1000, 0.01, 6, 3.0)]
-    draws = random.Random(seed).sample(space, min(n_iter, len(space)))
-    data = _boost_frame(spark, base_dir)
-    train = data.where(F.col("split") == "train")
-    folds = cut_folds(train, 3)
-    results = []
-    for iterations, rate, depth, l2 in draws:
-        def fold_mae(i: int) -> float:
-            fold_train, fold_valid = folds[i]
-            model, _, _ = fit_boosted(fold_train, rate=rate, depth=depth, max_iter=iterations, seed=seed)
-            scored = model.transform(fold_valid)
-            return scored.agg(F.avg(F.abs(F.col("prediction") - F.col("label")))).first()[0]
-
-        with ThreadPoolExecutor(max_workers=3) as pool:
-            maes = list(pool.map(fold_mae, range(3)))
-        results.append((iterations, rate, depth, l2, float(sum(maes) / len(maes))))
-    best = min(range(len(results)), key=lambda i: (results[i][4], i))
-    iterations, rate, depth, _, _ = results[best]
-    _, _, rounds = fit_boosted(train, rate=rate, depth=depth, max_iter=iterations, seed=seed)
-    refit = _boost_pipeline(train, rounds, rate, depth, seed)
-    refit.write().save(work_path(spark, "boosted_search_refit"))
-    return spark.createDataFrame(
-        [(*r, i == best) for i, r in enumerate(results)],
-        "iterations int, learning_rate double, depth int, l2_leaf_reg double, mean_mae double, is_best boolean",
-    )
-
-
-def cut_folds(train: DataFrame, k: int) -> list[tuple[DataFrame, DataFrame]]:
-    """Expanding time folds of training cells as (train, validate) DataFrames."""
-    labelled = expanding_folds(train, ("year", "month"), ("code_postal",), k).drop("position")
-    out = []
-    for i in range(k):
-        fold = labelled.where(F.col("fold") == i)
-        out.append((fold.where(F.col("role") == "train").drop("fold", "role"),
-                    fold.where(F.col("role") == "validate").drop("fold", "role")))
-    return out
+    return spark.read.parquet(os.path.join(forest_state(spark, base_dir, "random_forest")["bundle"], "manifest"))
 
 
 # ---------------------------------------------------------------------------
@@ -356,9 +204,18 @@ GRID_LEAVES = (1, 2, 3)
 GRID_SPLITS = (15, 20, 25)
 
 
-def tune_forest_grid_search(spark: SparkSession, base_dir: str, n_splits: int = 5, seed: int = 42) -> DataFrame:
+def tune_forest_grid_search(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean validation MAE of every grid setting over expanding time folds, best marked,
     and a refit of the best setting on all training cells (saved as a bundle)."""
+    return spark.read.parquet(grid_search_state(spark, base_dir)["results"])
+
+
+def grid_search_state(spark: SparkSession, base_dir: str) -> dict[str, str]:
+    """Locations of the grid search's results and of the refitted best forest's bundle."""
+    return remembered_state(spark, "grid_search", base_dir, lambda: _search_grid(spark, base_dir))
+
+
+def _search_grid(spark: SparkSession, base_dir: str, n_splits: int = 5, seed: int = 42) -> dict[str, str]:
     from arrondi.models.tuning import pack_paths_table, stopped_values
 
     pre = preprocessor(spark, base_dir, MODEL_FEATURES)
@@ -413,8 +270,11 @@ def tune_forest_grid_search(spark: SparkSession, base_dir: str, n_splits: int =
     best = min(range(len(order)), key=lambda i: (table[order[i]], i))
     m, d, leaf, s = order[best]
     refit = TreeParams("squared_error", max_depth=d, min_split=s, min_leaf=leaf, seed=seed)
-    _fit_forest(spark, base_dir, "grid_search_refit", m, refit)
-    return spark.createDataFrame(
+    state = _fit_forest(spark, base_dir, "grid_search_refit", m, refit)
+    results = spark.createDataFrame(
         [(*order[i], float(table[order[i]]), i == best) for i in range(len(order))],
         "n_estimators int, max_depth int, min_samples_leaf int, min_samples_split int, mean_mae double, is_best boolean",
     )
+    state["results"] = os.path.join(os.path.dirname(state["bundle"]), "results")
+    results.write.parquet(state["results"])
+    return state

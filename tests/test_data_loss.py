@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from arrondi.models.preprocessing import one_hot_categories
 from arrondi.operators.splits import chronological_split
-from arrondi.plans.models import stopping_round
+from arrondi.models.boosting import stopping_round
 from arrondi.sources.export import export_csv_per_group
 from arrondi.sources.tables import read_csv_extracts
 
