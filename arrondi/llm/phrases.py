@@ -33,15 +33,15 @@ from arrondi.session import broadcast_if_small, cut_lineage
 
 MOST_WORDS = 3
 # Words of a shard; fewer than 2**21 different ones fit the sort key.
-SHARD_WORDS = 1_000_000
+SHARD_WORDS = 600_000
 # Text whose phrases make one range.
-RANGE_BYTES = 64 << 20
+RANGE_BYTES = 32 << 20
 # Phrases of all shards in one range, beyond which it is cut again.
 RANGE_PHRASES = 30_000_000
 # Ranges, as a power of two, that one exchange tells apart.
 EXCHANGE_BITS = 6
 # Shared counters that rule out rare phrases, as a power of two.
-COUNTER_BITS = 23
+COUNTER_BITS = 22
 # Bits that tell common pairs of words, as a power of two.
 SIEVE_BITS = 26
 # Lookups in one task.
@@ -301,7 +301,7 @@ def _unite_parts(bits: int, least: int):
     """Unite the automata of a range; the result is cut into ranges of ``bits``."""
 
     def run(rows: pa.Table) -> pa.Table:
-        automata = rows["automaton"].to_pylist()
+        automata = [x.as_buffer() for chunk in rows["automaton"].chunks for x in chunk]
         words, counts = unite(automata, least)
         names = _spellings(automata, rows["names"].to_pylist())
 
