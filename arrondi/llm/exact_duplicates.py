@@ -4,8 +4,8 @@ The index holds each different text of the history once. It is cut into shards b
 and a shard is a minimal perfect hash: a table of exactly as many slots as it has digests,
 each with the full digest, the id of the document that stays and the number of copies. A
 new text looks up one slot and compares the whole digest there, so a text that isn't in the
-history is never taken for one that is. New texts without a slot are grouped among
-themselves. Texts are equal if they are identical after lower-casing A-Z.
+history is never taken for one that is. A hit updates the slot's count and winner. New texts
+without a slot are grouped among themselves. Texts are equal if they are identical after lower-casing A-Z.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from arrondi.session import cut_lineage
 
 SHARD_DIGESTS = 50_000
 DIGEST_BYTES = 32
+LARGE_GROUPS = 20_000
 
 
 def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,35 +125,58 @@ def _sharded(different: DataFrame, shards: int) -> DataFrame:
 
 
 def _look_up(new: pa.Table, index: pa.Table) -> pa.Table:
-    """Rows (digest, id, copies) of a shard: its slots, and new texts, each marked known or not."""
-    known = np.zeros(len(new), dtype=bool)
-    parts = []
-    if len(index):
-        row = {name: index[name][0].as_py() for name in ("levels", "bits", "digests")}
-        levels, at = [], 0
-        for size in row["levels"]:
-            packed = np.frombuffer(row["bits"], np.uint8, (size + 7) // 8, at)
-            levels.append(np.unpackbits(packed, count=size).astype(bool))
-            at += len(packed)
-        slots = np.frombuffer(row["digests"], dtype="<u8").reshape(-1, DIGEST_BYTES // 8)
-        if len(new):
-            words = _words(new["digest"])
-            slot = PerfectHash(levels).slots(words)
-            known = (slot >= 0) & (slots[slot] == words).all(axis=1)
-        raw = row["digests"]
-        parts.append(
-            pa.table(
-                {
-                    "digest": pa.array([raw[k : k + DIGEST_BYTES] for k in range(0, len(raw), DIGEST_BYTES)], pa.binary()),
-                    "id": index["ids"].combine_chunks().flatten(),
-                    "copies": index["copies"].combine_chunks().flatten(),
-                    "known": pa.array(np.ones(len(slots), dtype=bool)),
-                }
-            )
-        )
-    if len(new) or not parts:
-        parts.append(new.select(["digest", "id", "copies"]).append_column("known", pa.array(known)))
-    return pa.concat_tables(parts)
+    """One row (digest, id, rival, group_size, in_history) for every different text of a shard.
+
+    A new text that has a slot adds its copies to the slot and brings its id as the rival of
+    the slot's winner. New texts without a slot follow with their own ids and counts.
+    """
+    copies = new["copies"].to_numpy()
+    if not len(index):
+        return _groups(new["digest"], new["id"], pa.nulls(len(new), new["id"].type), copies, False)
+    row = {name: index[name][0].as_py() for name in ("levels", "bits", "digests")}
+    levels, at = [], 0
+    for size in row["levels"]:
+        packed = np.frombuffer(row["bits"], np.uint8, (size + 7) // 8, at)
+        levels.append(np.unpackbits(packed, count=size).astype(bool))
+        at += len(packed)
+    raw = row["digests"]
+    stored = np.frombuffer(raw, dtype="<u8").reshape(-1, DIGEST_BYTES // 8)
+    winners = index["ids"].combine_chunks().flatten()
+    counts = index["copies"].combine_chunks().flatten().to_numpy().copy()
+    slot, known = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=bool)
+    if len(new):
+        words = _words(new["digest"])
+        slot = PerfectHash(levels).slots(words)
+        known = (slot >= 0) & (stored[slot] == words).all(axis=1)
+    counts[slot[known]] += copies[known]
+    rival = np.full(len(stored), -1, dtype=np.int64)
+    rival[slot[known]] = np.flatnonzero(known)
+    rivals = new["id"].combine_chunks().take(pa.array(rival, mask=rival < 0))
+    digests = pa.array([raw[k : k + DIGEST_BYTES] for k in range(0, len(raw), DIGEST_BYTES)], pa.binary())
+    others = new.filter(pa.array(~known))
+    return pa.concat_tables(
+        [
+            _groups(digests, winners, rivals, counts, True),
+            _groups(others["digest"], others["id"], pa.nulls(len(others), others["id"].type), copies[~known], False),
+        ]
+    )
+
+
+def _groups(digests: pa.Array, ids: pa.Array, rivals: pa.Array, sizes: np.ndarray, known: bool) -> pa.Table:
+    history = np.full(len(sizes), known)
+    return pa.table({"digest": digests, "id": ids, "rival": rivals, "group_size": sizes, "in_history": history})
+
+
+def _with_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Join every row (id, digest) with the group of its text.
+
+    Fewer than LARGE_GROUPS groups can each hold more than one in LARGE_GROUPS of all rows.
+    These are broadcast, so that their rows stay where they are.
+    """
+    large = F.col("group_size") > rows.count() // LARGE_GROUPS
+    largest = F.broadcast(groups.where(large))
+    others = rows.join(largest.select("digest"), "digest", "left_anti")
+    return rows.join(largest, "digest").unionByName(others.join(groups.where(~large), "digest"))
 
 
 def duplicate_groups(arrivals: DataFrame, history: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -171,19 +195,15 @@ def duplicate_groups(arrivals: DataFrame, history: DataFrame, id_col: str = "doc
     shards = shard_count(seen, asked)
     index = build_index(seen, shards)
     id_type = new.schema["id"].dataType.simpleString()
-    found = (
+    groups = (
         _sharded(asked, shards)
         .groupBy("shard")
         .cogroup(index.groupBy("shard"))
-        .applyInArrow(_look_up, f"digest binary, id {id_type}, copies long, known boolean")
-    )
-    groups = found.groupBy("digest").agg(
-        F.max("id").alias("keep_id"), F.sum("copies").alias("group_size"), F.max("known").alias("in_history")
+        .applyInArrow(_look_up, f"digest binary, id {id_type}, rival {id_type}, group_size long, in_history boolean")
+        .select("digest", F.greatest("id", "rival").alias("keep_id"), "group_size", "in_history")
     )
-    return (
-        old.unionByName(new)
-        .join(groups, "digest")
-        .select(F.col("id").alias(id_col), "digest", "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), "in_history")
+    return _with_groups(old.unionByName(new), cut_lineage(groups, "text-groups")).select(
+        F.col("id").alias(id_col), "digest", "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), "in_history"
     )
 
 
