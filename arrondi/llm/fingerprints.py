@@ -3,8 +3,10 @@
 A text is cut into paragraphs, and each different paragraph's digest is added to a few cells
 of an invertible Bloom lookup table. Subtracting the tables of two texts cancels what they
 share. A cell left with a single digest reveals it, and taking it out of its other cells
-reveals more, until every digest in which the texts differ is known. A table too small to
-be peeled like this is cut into twice as many parts, each with cells of its own.
+reveals more, until every digest in which the texts differ is known.
+
+A table consists of parts with cells of their own, and the number of digests sets that of the
+parts. Where a part's difference can't be peeled, its digests are hashed anew to more parts.
 
 All expressions are Spark SQL functions.
 """
@@ -26,7 +28,11 @@ PARAGRAPH = r"[^\n]{1,%d}[^\n.!?]{0,240}[.!?]*\n?|\n"
 # The opening of a text is cut more finely, so that short texts have several paragraphs.
 OPENING = 800
 
-_AT_CELL = f"pmod(shiftright({{key}}, 8 * (cell div {CELLS}) + 8), {CELLS}) = cell % {CELLS}"
+# A hash's upper bits choose the part, and a byte for each table the cell.
+PART_DIGESTS = 5
+FIRST_PART_BIT = 63
+
+_IN_CELL = f"pmod(shiftright({{hash}}, 8 * (cell div {CELLS})), {CELLS}) = cell % {CELLS}"
 _EVERY_CELL = f"sequence(0, {TABLES * CELLS - 1})"
 
 
@@ -37,65 +43,92 @@ def paragraph_digests(text: Column) -> Column:
     return F.array_distinct(F.transform(F.concat(cut(opening, 60), cut(rest, 300)), lambda p: F.xxhash64(p)))
 
 
-def _cells(keys: str) -> str:
-    """SQL for the cells of an array of digests: number, exclusive or, and that of their checks."""
+def _splits(digests: str) -> str:
+    """SQL for how often a table for this many digests is cut in two."""
+    return f"int(ceil(log2(greatest(1, size({digests}) / {PART_DIGESTS}))))"
+
+
+def _parts(digests: str, seed: int, splits: str) -> str:
+    """SQL for the digests with their hashes, dealt to parts by cutting every part in two ``splits`` times."""
+    bit = f"shiftrightunsigned(x.h, {FIRST_PART_BIT} - split) & 1L"
+    return f"""aggregate(filter(sequence(0, {splits}), split -> split < {splits}),
+        array(transform({digests}, d -> struct(d as k, xxhash64(d, {seed}) as h))),
+        (parts, split) -> flatten(transform(parts, part -> array(
+            filter(part, x -> {bit} = 0L), filter(part, x -> {bit} = 1L)))))"""
+
+
+def _cells(part: str) -> str:
+    """SQL for the cells of a part: number of digests, their exclusive or, and that of their hashes."""
     return f"""transform({_EVERY_CELL}, cell -> aggregate(
-        filter({keys}, key -> {_AT_CELL.format(key="key")}),
+        filter({part}, x -> {_IN_CELL.format(hash="x.h")}),
         struct(0L as n, 0L as k, 0L as h),
-        (c, key) -> struct(c.n + 1L as n, c.k ^ key as k, c.h ^ xxhash64(key) as h)))"""
+        (c, x) -> struct(c.n + 1L as n, c.k ^ x.k as k, c.h ^ x.h as h)))"""
 
 
 def fingerprint(digests: str) -> Column:
-    """The cells of a column of digests as a string: for each, how many digests, and their exclusive or."""
-    return F.expr(f"array_join(transform({_cells(digests)}, c -> concat(hex(c.n), '-', hex(c.k))), '.')")
+    """The table of a column of digests as a string: for each cell, how many digests, and their exclusive or."""
+    cell = "if(c.n = 0L, '', concat(hex(c.n), '-', hex(c.k)))"
+    part = f"array_join(transform({_cells('part')}, c -> {cell}), '.')"
+    return F.expr(f"array_join(transform({_parts(digests, 0, _splits(digests))}, part -> {part}), '/')")
 
 
-def _differing(one: str, other: str) -> Column:
-    """How many digests two arrays don't share, by peeling the difference of their tables; null on failure."""
-    part = lambda keys: f"transform(array(filter({keys}, key -> pmod(xxhash64(key, parts), parts) = part)), mine -> {_cells('mine')})[0]"
+def _peeled(one: str, other: str, seed: int) -> str:
+    """SQL for how many digests two parts don't share, by peeling the difference of their cells; null on failure."""
     take_out = f"""transform(state.cells, (c, cell) -> aggregate(
-        filter(single, s -> {_AT_CELL.format(key="s.k")}), c,
-        (c, s) -> struct(c.n - s.n as n, c.k ^ s.k as k, c.h ^ xxhash64(s.k) as h)))"""
-    singles = """array_distinct(transform(
-        filter(state.cells, c -> abs(c.n) = 1 and c.h = xxhash64(c.k)), c -> struct(c.n as n, c.k as k)))"""
+        filter(single, s -> {_IN_CELL.format(hash="s.h")}), c,
+        (c, s) -> struct(c.n - s.n as n, c.k ^ s.k as k, c.h ^ s.h as h)))"""
+    singles = f"array_distinct(filter(state.cells, c -> abs(c.n) = 1L and c.h = xxhash64(c.k, {seed})))"
     peel = f"""if(state.done, state, transform(array({singles}), single -> struct(
         {take_out} as cells, state.found + size(single) as found, size(single) = 0 as done))[0])"""
-    difference = f"""zip_with({part(one)}, {part(other)},
-        (a, b) -> struct(a.n - b.n as n, a.k ^ b.k as k, a.h ^ b.h as h))"""
-    peeled = f"""aggregate(sequence(1, {PEELING_ROUNDS}),
+    difference = f"zip_with({_cells(one)}, {_cells(other)}, (a, b) -> struct(a.n - b.n as n, a.k ^ b.k as k, a.h ^ b.h as h))"
+    return f"""aggregate(sequence(1, {PEELING_ROUNDS}),
         struct({difference} as cells, 0 as found, false as done), (state, round) -> {peel},
-        state -> if(forall(state.cells, c -> c.n = 0 and c.k = 0 and c.h = 0), state.found, null))"""
-    return F.expr(f"aggregate(transform(sequence(0L, parts - 1), part -> {peeled}), 0, (a, b) -> a + b)")
+        state -> if(forall(state.cells, c -> c.n = 0L and c.k = 0L and c.h = 0L), state.found, null))"""
+
+
+def _compared(state: str, attempt: int) -> Column:
+    """Compare the digests left in a column (found, one, other).
+
+    ``found`` grows by how many digests the two sides don't share, and only the digests of
+    parts that can't be peeled are left.
+    """
+    one, other = f"{state}.one", f"{state}.other"
+    splits = f"(greatest({_splits(one)}, {_splits(other)}) + {attempt})"
+    parts = f"""zip_with({_parts(one, attempt, splits)}, {_parts(other, attempt, splits)}, (a, b) -> struct(
+        a, b, if(a = b, 0, {_peeled('a', 'b', attempt)}) as found))"""
+    failed = lambda side: f"flatten(transform(filter(parts, p -> p.found is null), p -> transform(p.{side}, x -> x.k)))"
+    return F.expr(f"""transform(array({parts}), parts -> struct(
+        aggregate(parts, {state}.found, (sum, p) -> sum + coalesce(p.found, 0)) as found,
+        {failed('a')} as one, {failed('b')} as other))[0]""")
 
 
 def likeness(rows: DataFrame, *pairs: tuple[str, str, str]) -> DataFrame:
     """Add the likeness of pairs of columns of digests, each given as (one, other, new column).
 
     Likeness is the share of all different digests of both that both have, from 0 to 1; two
-    texts without paragraphs are alike (1). Rows with a table that can't be peeled are tried
-    again with twice as many parts, until none is left.
+    texts without paragraphs are alike (1). It is found by subtracting the tables that
+    ``fingerprint`` writes; of two tables of different size, the smaller is made as large as
+    the other first. Digests of parts that can't be peeled are hashed anew to more parts,
+    until none is left.
     """
-    both = lambda one, other: F.size(one) + F.size(other)
-    most = F.greatest(F.lit(8), *[both(one, other) for one, other, _ in pairs])
-    left = rows.withColumn("parts", F.pow(F.lit(2), F.ceil(F.log2(most / 8))).cast("long"))
-    left = left.select("*", *[F.lit(None).cast("int").alias(out) for *_, out in pairs])
-    solved = None
+    left = rows.withColumns(
+        {out: F.struct(F.lit(0).alias("found"), F.col(one).alias("one"), F.col(other).alias("other")) for one, other, out in pairs}
+    )
+    peeled = " and ".join(f"size({out}.one) + size({out}.other) = 0" for *_, out in pairs)
+    alike = {}
+    for one, other, out in pairs:
+        both = F.size(one) + F.size(other)
+        differing = F.col(f"{out}.found")
+        alike[out] = F.when(both == 0, 1.0).otherwise((both - differing) / (both + differing))
+    solved, attempt = None, 0
     while True:
-        found = {
-            out: F.when(F.col(one) == F.col(other), 0).when(F.col(out).isNull(), _differing(one, other)).otherwise(F.col(out))
-            for one, other, out in pairs
-        }
-        tried = cut_lineage(left.withColumns(found), "peeled")
-        whole = " and ".join(f"{out} is not null" for *_, out in pairs)
-        alike = {
-            out: F.when(both(one, other) == 0, 1.0).otherwise((both(one, other) - F.col(out)) / (both(one, other) + F.col(out)))
-            for one, other, out in pairs
-        }
-        done = tried.where(whole).withColumns(alike).drop("parts")
+        tried = cut_lineage(left.withColumns({out: _compared(out, attempt) for *_, out in pairs}), "peeled")
+        done = tried.where(peeled).withColumns(alike)
         solved = done if solved is None else solved.unionByName(done)
-        left = tried.where(f"not ({whole})").withColumn("parts", F.col("parts") * 2)
+        left = tried.where(f"not ({peeled})")
         if left.isEmpty():
             return solved
+        attempt += 1
 
 
 def with_next(docs: DataFrame, id_col: str, value: str, out: str) -> DataFrame:

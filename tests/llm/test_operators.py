@@ -88,6 +88,17 @@ def test_new_texts_are_dealt_to_shards_without_a_history(spark, monkeypatch):
     assert shards.value >= 11
 
 
+def test_a_known_text_updates_its_slot():
+    digest = lambda k: bytes([k]) * exact_duplicates.DIGEST_BYTES
+    rows = lambda keys, ids: pa.table({"shard": [0] * len(keys), "digest": [digest(k) for k in keys], "id": ids, "copies": [2] * len(keys)})
+    index = exact_duplicates._build_shard(rows([1, 2, 3], [10, 20, None]))
+    found = exact_duplicates._look_up(rows([2, 3, 4], [25, 5, 40]), index).to_pylist()
+    assert {r["digest"][0]: (r["id"], r["rival"], r["group_size"], r["in_history"]) for r in found} == {
+        1: (10, None, 2, True), 2: (20, 25, 4, True), 3: (None, 5, 4, True), 4: (40, None, 2, False)
+    }
+    assert len(found) == 4
+
+
 def test_perfect_hash_fills_every_slot_once():
     words = np.random.default_rng(1).integers(0, 1 << 63, (5000, 4), dtype=np.uint64)
     assert sorted(exact_duplicates.PerfectHash.build(words).slots(words).tolist()) == list(range(5000))
@@ -206,6 +217,25 @@ def test_fingerprints_measure_shared_paragraphs(spark):
     assert all(0.2 < r.near_edited <= 1 for r in found.values())
 
 
+def test_likeness_is_the_exact_share_of_common_digests(spark):
+    rng = random.Random(9)
+    pairs = []
+    for size in [0, 1, 2, 9, 40, 300, 3000] * 3:
+        one = rng.sample(range(10**6), size)
+        kept = rng.sample(one, rng.randint(0, size))
+        pairs.append((len(pairs), one, kept + [-k for k in rng.sample(range(1, 10**6), rng.choice([0, 3, size]))]))
+    found = fingerprints.likeness(spark.createDataFrame(pairs, "id int, one array<long>, other array<long>"), ("one", "other", "near"))
+    share = lambda a, b: len(a & b) / len(a | b) if a | b else 1.0
+    assert {r.id: r.near for r in found.collect()} == pytest.approx({k: share(set(a), set(b)) for k, a, b in pairs})
+
+
+def test_long_texts_are_compared_in_steps_linear_in_their_length(spark):
+    lines = [f"Line {k} of a long text." for k in range(20_000)]
+    texts = {1: "\n".join(lines), 2: "\n".join(lines[:-1] + ["Another end."])}
+    found = {r.doc_id: r for r in fingerprints.compare_versions(_frame(spark, texts)).collect()}
+    assert 0.999 < found[1].near_next < 1
+
+
 def test_toxicity_learns_words_and_pairs():
     rng = np.random.default_rng(2)
     texts, labels = [], []
