@@ -143,11 +143,13 @@ def _tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
-def _cut(path: str, end_id: int, length: int):
+def _cut(path: str, end_id: int, length: int, id_bytes: int):
     ending = np.array([end_id], dtype="<u4")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(path)
+        if max(end_id + 1, tokenizer.tokenizer.get_vocab_size()) > 1 << 8 * id_bytes:
+            raise ValueError(f"the vocabulary has ids of more than {id_bytes} bytes")
         for batch in batches:
             column = batch.schema.names.index("_text")
             # A batch holds far more text than is worth having as ids at once.
@@ -155,7 +157,7 @@ def _cut(path: str, end_id: int, length: int):
                 texts = batch.slice(first, last - first)
                 row, start, ids, total = [], [], [], []
                 for k, whole in enumerate(tokenizer.encode(texts.column(column))):
-                    whole = np.concatenate((whole, ending))
+                    whole = np.concatenate((whole, ending)).astype(f"<u{id_bytes}")
                     for at in range(0, len(whole), length):
                         row.append(k)
                         start.append(at)
@@ -164,7 +166,7 @@ def _cut(path: str, end_id: int, length: int):
                 part = texts.remove_column(column).take(pa.array(row, pa.int64()))
                 made = [
                     pa.array(start, pa.int64()),
-                    pa.array([len(x) // 4 for x in ids], pa.int64()),
+                    pa.array([len(x) // id_bytes for x in ids], pa.int64()),
                     pa.array(total, pa.int64()),
                     pa.array(ids, pa.binary()),
                 ]
@@ -174,19 +176,26 @@ def _cut(path: str, end_id: int, length: int):
 
 
 def token_pieces(
-    docs: DataFrame, tokenizer_file: str, text_col: str = "text", id_col: str = "doc_id", end_id: int = 2, length: int = 4096
+    docs: DataFrame,
+    tokenizer_file: str,
+    text_col: str = "text",
+    id_col: str = "doc_id",
+    end_id: int = 2,
+    length: int = 4096,
+    id_bytes: int = 4,
 ) -> DataFrame:
     """Tokenize documents and cut them into pieces of at most ``length`` ids.
 
     Return one row per piece: the id column, start (the document's ids before the piece),
-    length, doc_tokens and ids (little-endian unsigned 32-bit integers). Every document
-    ends with ``end_id``, so a null, empty or blank text is one piece of that id alone.
+    length, doc_tokens and ids (little-endian unsigned integers of ``id_bytes`` bytes: 2 or 4;
+    a vocabulary that needs more is an error). Every document ends with ``end_id``, so a
+    null, empty or blank text is one piece of that id alone.
     Other columns are ignored; repeated rows give repeated pieces, and null ids stay null.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary")
     ready = docs.select(F.col(id_col), text.alias("_text"))
     schema = ready.drop("_text").schema.add("start", "long").add("length", "long").add("doc_tokens", "long").add("ids", "binary")
-    return ready.mapInArrow(_cut(tokenizer_file, end_id, length), schema)
+    return ready.mapInArrow(_cut(tokenizer_file, end_id, length, id_bytes), schema)
 
 
 def first_fit_decreasing(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:

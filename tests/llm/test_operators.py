@@ -207,6 +207,16 @@ def test_copies_are_found_to_their_exact_ends(spark):
     assert {k: sorted(v) for k, v in found.items()} == {k: sorted(v) for k, v in want.items()}
 
 
+def test_short_ids_are_the_same_ids(spark):
+    folder = os.environ.get("TOKENIZER_DIR") or pytest.skip("TOKENIZER_DIR is not set")
+    docs = _frame(spark, _corpus(random.Random(4), 9))
+    read = lambda size: {
+        (r.doc_id, r.start): (r.length, np.frombuffer(r.ids, f"<u{size}").tolist())
+        for r in packing.token_pieces(docs, os.path.join(folder, "word_bpe_49k.json"), length=50, id_bytes=size).collect()
+    }
+    assert read(2) == read(4)
+
+
 def test_fingerprints_measure_shared_paragraphs(spark):
     rng = random.Random(8)
     texts = {k: "\n".join(_sentences(rng, 1) for _ in range(60)) for k in range(8)}
