@@ -56,8 +56,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Tokenize the documents and pack the pieces into sequences."""
-    pieces = packing.token_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """Tokenize the documents and pack the pieces into sequences of 16-bit ids."""
+    pieces = packing.token_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), id_bytes=2)
     return packing.pack(pieces)
 
 
