@@ -35,9 +35,9 @@ MOST_WORDS = 3
 # Words of a shard; fewer than 2**21 different ones fit the sort key.
 SHARD_WORDS = 600_000
 # Text whose phrases make one range.
-RANGE_BYTES = 32 << 20
+RANGE_BYTES = 16 << 20
 # Phrases of all shards in one range, beyond which it is cut again.
-RANGE_PHRASES = 30_000_000
+RANGE_PHRASES = 10_000_000
 # Ranges, as a power of two, that one exchange tells apart.
 EXCHANGE_BITS = 6
 # Shared counters that rule out rare phrases, as a power of two.
@@ -191,6 +191,7 @@ def unite(automata: list[bytes], least: int = 1) -> tuple[np.ndarray, np.ndarray
             words, counts = words[may], counts[may]
         found.append((words, counts))
     words, counts = np.concatenate([w for w, _ in found]), np.concatenate([c for _, c in found])
+    del found, totals
     order = np.lexsort(words.T[::-1])
     words, counts = words[order], counts[order]
     new = np.ones(len(words), dtype=bool)
