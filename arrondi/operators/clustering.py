@@ -1,8 +1,8 @@
 """Geographic k-means: fitting with restarts, nearest-centroid assignment and summaries.
 
-Fitting uses Spark ML's distributed ``KMeans`` once per restart seed, the restarts
-submitted concurrently over one persisted copy of the positions, and keeps the
-restart with the lowest inertia. Clusters are renumbered by centroid
+Fitting runs every restart on weighted grid cells first. The restart with the lowest
+inertia over all positions then moves its centres over all positions until they rest.
+Clusters are renumbered by centroid
 ``(longitude, latitude)`` so ids do not depend on the seed. Assignment reads the
 centroids from one broadcast row and picks the nearest with ``array_min``, so it
 never shuffles the points.
@@ -10,15 +10,22 @@ never shuffles the points.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator, Sequence
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
+from arrondi.session import spread_if_small
+
+# Grids that the restarts are first fitted on, finest first. The last one has 64,800 cells on Earth.
+CELLS_PER_DEGREE = (1024, 256, 64, 16, 4, 1)
+MAX_CELLS = 65_000
+# Centres rest when none moves further than this, in degrees.
+SETTLED_DEGREES = 1e-12
+
 
 def centroid_table(spark: SparkSession, centres: Sequence[Sequence[float]], lon: str = "longitude", lat: str = "latitude") -> DataFrame:
     """``(geo_cluster, lon, lat)`` rows for centroids given in cluster order."""
@@ -72,6 +79,67 @@ def cluster_summary(assigned: DataFrame, centroids: DataFrame, lon: str = "longi
     )
 
 
+def _weighted_cells(points: DataFrame, lon: str, lat: str) -> DataFrame:
+    """Mean position and row count of every occupied grid cell, on the finest grid with about ``MAX_CELLS`` of them."""
+    def cell(per_degree: int) -> list[Column]:
+        return [F.floor(F.col(c) * F.lit(float(per_degree))) for c in (lon, lat)]
+
+    counts = points.agg(*[F.approx_count_distinct(F.struct(*cell(n))).alias(str(n)) for n in CELLS_PER_DEGREE]).first()
+    finest = next((n for n in CELLS_PER_DEGREE if counts[str(n)] <= MAX_CELLS), CELLS_PER_DEGREE[-1])
+    return points.groupBy(*cell(finest)).agg(
+        F.avg(lon).alias(lon), F.avg(lat).alias(lat), F.count("*").cast("double").alias("weight")
+    ).select(lon, lat, "weight")
+
+
+def _member_sums(x: np.ndarray, y: np.ndarray, weight: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Per cluster: its members' weight, weighted coordinate sums and weighted squared distances."""
+    distance = (x[:, None] - centres[:, 0]) ** 2 + (y[:, None] - centres[:, 1]) ** 2
+    own = distance.argmin(axis=1)
+    parts = (weight, weight * x, weight * y, weight * distance[np.arange(len(x)), own])
+    return np.stack([np.bincount(own, part, len(centres)) for part in parts], axis=1)
+
+
+def _means(sums: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The clusters' mean positions; an empty cluster keeps its centre."""
+    return np.where(sums[:, :1] > 0, sums[:, 1:3] / np.maximum(sums[:, :1], 1), centres)
+
+
+def _fit_cells(cells: np.ndarray, k: int, max_iter: int, seed: int) -> np.ndarray:
+    """One restart on weighted cells: centres drawn far from each other, then moved to their means until they rest."""
+    x, y, weight = cells.T
+    draws = np.random.default_rng(seed)
+    centres = np.empty((0, 2))
+    gap = np.ones(len(cells))
+    for _ in range(k):
+        share = weight * gap if (weight * gap).sum() > 0 else weight
+        centres = np.vstack([centres, cells[draws.choice(len(cells), p=share / share.sum()), :2]])
+        gap = np.minimum(gap if len(centres) > 1 else np.inf, (x - centres[-1, 0]) ** 2 + (y - centres[-1, 1]) ** 2)
+    for _ in range(max_iter):
+        moved = _means(_member_sums(x, y, weight, centres), centres)
+        if np.abs(moved - centres).max() <= SETTLED_DEGREES:
+            break
+        centres = moved
+    return centres
+
+
+def _sums_of_points(points: DataFrame, restarts: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
+    """``_member_sums`` of all points for every restart's centres, in one pass."""
+    names = ["n", "x", "y", "cost"]
+
+    def add_up(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        totals = {restart: np.zeros((len(centres), 4)) for restart, centres in restarts.items()}
+        for frame in frames:
+            x, y = frame.iloc[:, 0].to_numpy(), frame.iloc[:, 1].to_numpy()
+            for restart, centres in restarts.items():
+                totals[restart] += _member_sums(x, y, np.ones(len(x)), centres)
+        for restart, total in totals.items():
+            yield pd.DataFrame(total, columns=names).assign(restart=restart, cluster=np.arange(len(total)))[["restart", "cluster", *names]]
+
+    sums = points.mapInPandas(add_up, "restart int, cluster int, n double, x double, y double, cost double")
+    rows = sums.groupBy("restart", "cluster").agg(*[F.sum(c).alias(c) for c in names]).toPandas()
+    return {restart: group.sort_values("cluster")[names].to_numpy() for restart, group in rows.groupby("restart")}
+
+
 def fit_geo_clusters(
     df: DataFrame,
     k: int = 20,
@@ -80,28 +148,38 @@ def fit_geo_clusters(
     seed: int = 42,
     lon: str = "longitude",
     lat: str = "latitude",
-    parallelism: int = 10,
-) -> tuple[DataFrame, KMeansModel, float]:
-    """Euclidean k-means on raw degrees with ``n_init`` seeded restarts.
-
-    Each restart is a distributed Spark ML fit (k-means|| start, tolerance 0 so it
-    runs to a fixed point or ``max_iter``); restarts run concurrently as separate
-    jobs over one persisted copy of the positions. Returns the renumbered centroid
-    table, the winning model and its inertia.
+) -> tuple[DataFrame, float]:
+    """Euclidean k-means on raw degrees with ``n_init`` seeded restarts, from coarse to fine.
+
+    Every restart is fitted in a task of its own on weighted grid cells, whose number is
+    bounded whatever the number of points. One pass over all points then measures the
+    inertia of every restart, and the best one continues on all points until its centres
+    rest. Returns its renumbered centroid table and its inertia.
     """
     spark = df.sparkSession
-    points = VectorAssembler(inputCols=[lon, lat], outputCol="features").transform(
-        df.where(F.col(lon).isNotNull() & F.col(lat).isNotNull()).select(lon, lat)
-    ).select("features")
-    points.persist(StorageLevel.MEMORY_AND_DISK)
+    points = df.where(F.col(lon).isNotNull() & F.col(lat).isNotNull()).select(F.col(lon).cast("double"), F.col(lat).cast("double"))
+    points = spread_if_small(points).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        def fit(s: int) -> KMeansModel:
-            return KMeans(k=k, maxIter=max_iter, seed=s, tol=0.0, featuresCol="features").fit(points)
-
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            models = list(pool.map(fit, [seed + i for i in range(n_init)]))
+        cells = _weighted_cells(points, lon, lat).toPandas().sort_values([lon, lat]).to_numpy()
+        if not len(cells):
+            return centroid_table(spark, [], lon, lat), 0.0
+
+        def fit(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for frame in frames:
+                for restart in frame["id"]:
+                    yield pd.DataFrame(_fit_cells(cells, k, max_iter, seed + restart), columns=["x", "y"]).assign(restart=restart)[["restart", "x", "y"]]
+
+        fitted = spark.range(0, n_init, 1, n_init).mapInPandas(fit, "restart int, x double, y double").toPandas()
+        restarts = {restart: group[["x", "y"]].to_numpy() for restart, group in fitted.groupby("restart")}
+        sums = _sums_of_points(points, restarts)
+        best = min(sums, key=lambda restart: (sums[restart][:, 3].sum(), restart))
+        centres, total = restarts[best], sums[best]
+        for _ in range(max_iter):
+            moved = _means(total, centres)
+            if np.abs(moved - centres).max() <= SETTLED_DEGREES:
+                break
+            centres = moved
+            total = _sums_of_points(points, {best: centres})[best]
     finally:
         points.unpersist()
-    best = min(models, key=lambda m: m.summary.trainingCost)
-    centres = [(float(c[0]), float(c[1])) for c in best.clusterCenters()]
-    return renumber_centroids(centroid_table(spark, centres, lon, lat), lon, lat), best, float(best.summary.trainingCost)
+    return renumber_centroids(centroid_table(spark, centres.tolist(), lon, lat), lon, lat), float(total[:, 3].sum())

@@ -10,9 +10,10 @@ after a size check. Every point then reads the candidate sites of its own cube
 through an equi-join and keeps, with array functions, those whose great-circle
 distance is within range. The point side is never shuffled.
 
-The nearest-site search starts with a radius and only retries the points that have
-fewer than ``k`` sites within it, with a radius four times larger each round, until
-every point is settled or the radius covers the whole sphere.
+The nearest-site search works on small cubes instead of points: each cube that holds
+points gets a list of sites that provably includes the ``k`` nearest ones of any point
+in it. Only cubes without enough sites around them search again with a radius four times
+larger. The points are then read once, each measuring the sites of its cube.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ from arrondi.session import broadcast_if_small, cut_lineage
 MAX_RADIUS_KM = math.pi * EARTH_RADIUS_KM
 # Relative widening of a cube so rounding never pushes an in-range pair two cubes apart.
 _CELL_SLACK = 1e-9
+# Cubes of the nearest-site search along its first radius.
+CUBES_PER_RADIUS = 4
 
 
 def _unit_xyz(lat: Column, lon: Column) -> tuple[Column, Column, Column]:
@@ -85,6 +88,13 @@ def site_grid(
     return copies.groupBy("cx", "cy", "cz").agg(F.collect_list("site").alias("cands"))
 
 
+def _measured(sites: str, extra: Sequence[str]) -> Column:
+    """The sites of an array with their distance from the row's position ``(__lat, __lon)``."""
+    return F.transform(F.coalesce(F.col(sites), F.array()), lambda s: F.struct(
+        haversine_km(F.col("__lat"), F.col("__lon"), s["lat"], s["lon"]).alias("distance_km"),
+        s["site_id"].alias("site_id"), s["lat"].alias("lat"), s["lon"].alias("lon"), *[s[c].alias(c) for c in extra]))
+
+
 def site_candidates(
     points: DataFrame,
     sites: DataFrame,
@@ -96,23 +106,14 @@ def site_candidates(
     extra: Sequence[str] = (),
     keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Each point with ``near``: its sites within ``km`` as ``struct(distance_km, site_id, extra...)``,
+    """Each point with ``near``: its sites within ``km`` as ``struct(distance_km, site_id, lat, lon, extra...)``,
     sorted by distance, then site id. Points without a position get an empty array."""
     grid = broadcast_if_small(site_grid(sites, km, site_id, lat, lon, extra))
     cells = cell_columns(lat, lon, km)
     located = points.select(point_id, *keep, F.col(lat).alias("__lat"), F.col(lon).alias("__lon"),
                             *[v.alias(k) for k, v in cells.items()])
     joined = located.join(grid, ["cx", "cy", "cz"], "left")
-    plat, plon = F.col("__lat"), F.col("__lon")
-    measured = F.transform(
-        F.coalesce(F.col("cands"), F.array()),
-        lambda s: F.struct(
-            haversine_km(plat, plon, s["lat"], s["lon"]).alias("distance_km"),
-            s["site_id"].alias("site_id"),
-            *[s[c].alias(c) for c in extra],
-        ),
-    )
-    near = F.array_sort(F.filter(measured, within(km)))
+    near = F.array_sort(F.filter(_measured("cands", extra), within(km)))
     return joined.select(point_id, *keep, "__lat", "__lon", near.alias("near"))
 
 
@@ -150,40 +151,48 @@ def nearest_sites(
 ) -> DataFrame:
     """Per point, ``nearest``: its ``k`` nearest sites (all if fewer), nearest first, ties to the lower site id.
 
-    There is no distance cap. With ``count_radii`` the first search radius covers the
-    largest of them and the point also gets ``count_<m>m`` columns, from the same pass.
-    Points without a position are left out.
+    There is no distance cap. With ``count_radii`` the point also gets ``count_<m>m``
+    columns, from the same pass. Points without a position are left out.
+    """
+    located = points.where(F.col(lat).isNotNull() & F.col(lon).isNotNull()).select(
+        point_id, F.col(lat).alias("__lat"), F.col(lon).alias("__lon"),
+        *[v.alias(f"__{c}") for c, v in cell_columns(lat, lon, start_km / CUBES_PER_RADIUS).items()])
+    shared = cube_candidates(located, sites, k, start_km, site_id, lat, lon, extra, max(count_radii, default=0.0))
+    measured = located.join(broadcast_if_small(shared), ["__cx", "__cy", "__cz"]).select(
+        point_id, F.array_sort(_measured("__cands", extra)).alias("near"))
+    counts = [count_within("near", r).alias(f"count_{int(round(r * 1000))}m") for r in count_radii]
+    return measured.select(point_id, F.slice("near", 1, k).alias("nearest"), *counts)
+
+
+def cube_candidates(located: DataFrame, sites: DataFrame, k: int, start_km: float, site_id: str, lat: str, lon: str,
+                    extra: Sequence[str], count_km: float) -> DataFrame:
+    """Per cube that holds points, ``__cands``: sites that include the ``k`` nearest ones of every point in it.
+
+    One of the cube's points stands for all. No other lies further from it than the cube's
+    diagonal ``d``, so if its ``k``-th site is ``r`` away, every point has ``k`` sites within
+    ``r + d``, and those are within ``r + 2d`` of the standing point. Sites within
+    ``count_km`` of any point are included as well.
     """
-    radius = max([start_km, *count_radii])
-    located = points.where(F.col(lat).isNotNull() & F.col(lon).isNotNull()).select(point_id, lat, lon)
-    counts = [f"count_{int(round(r * 1000))}m" for r in count_radii]
-    settled_parts: list[DataFrame] = []
-    remaining = located
-    first = True
+    cube = ["__cx", "__cy", "__cz"]
+    chord = math.sqrt(3) * _cell_side(start_km / CUBES_PER_RADIUS)
+    diagonal = 2 * EARTH_RADIUS_KM * math.asin(min(chord / 2, 1.0)) * (1 + 1e-6) + 1e-6
+    standing = located.groupBy(*cube).agg(F.min(F.struct("__lat", "__lon")).alias("p"))
+    waiting = cut_lineage(standing.select(*cube, F.col("p.__lat").alias(lat), F.col("p.__lon").alias(lon)), "cubes")
+    radius = max(start_km, count_km) + 2 * diagonal
+    settled = None
     while True:
-        cands = site_candidates(remaining, sites, radius, point_id, site_id, lat, lon, extra)
-        cols = [point_id, F.col("__lat").alias(lat), F.col("__lon").alias(lon), F.col("near")]
-        if first:
-            cols += [count_within("near", r).alias(n) for r, n in zip(count_radii, counts)]
         last = radius >= MAX_RADIUS_KM
-        done = F.lit(True) if last else F.size("near") >= F.lit(k)
-        round_ = cut_lineage(cands.select(*cols, done.alias("__done")))
-        part = round_.where("__done").select(point_id, F.slice("near", 1, k).alias("nearest"), *(counts if first else []))
-        settled_parts.append((part, first))
-        remaining = round_.where(~F.col("__done")).select(point_id, lat, lon, *(counts if first else []))
-        if first and counts:
-            unsettled_counts = remaining.select(point_id, *counts)
-        first = False
-        if last or remaining.isEmpty():
-            break
-        remaining = remaining.select(point_id, lat, lon)
-        radius = min(radius * 4, MAX_RADIUS_KM)
-    out = None
-    for part, is_first in settled_parts:
-        if counts and not is_first:
-            part = part.join(unsettled_counts, point_id, "inner")
-        out = part if out is None else out.unionByName(part)
-    return out
+        found = site_candidates(waiting, sites, min(radius, MAX_RADIUS_KM), cube[0], site_id, lat, lon, extra, cube[1:])
+        kth = F.get("near", F.lit(k - 1))["distance_km"]
+        reach = F.when(kth.isNotNull(), F.greatest(kth + F.lit(2 * diagonal), F.lit(count_km + diagonal)))
+        found = found.withColumn("__reach", F.coalesce(reach, F.lit(math.inf)))
+        found = cut_lineage(found.withColumn("__done", F.lit(last) | (F.col("__reach") <= F.lit(radius))), "cube_sites")
+        part = found.where("__done").select(*cube, F.filter("near", lambda s: s["distance_km"] <= F.col("__reach")).alias("__cands"))
+        settled = part if settled is None else settled.unionByName(part)
+        waiting = found.where(~F.col("__done")).select(*cube, F.col("__lat").alias(lat), F.col("__lon").alias(lon))
+        if last or waiting.isEmpty():
+            return settled
+        radius *= 4
 
 
 def nearest_site(points: DataFrame, sites: DataFrame, **kwargs) -> DataFrame:

@@ -30,25 +30,11 @@ N_RESTARTS = 10
 MAX_ITER = 300
 SEED = 42
 
-def _fit_centroids(spark: SparkSession, base_dir: str) -> dict[str, str]:
-    centroids, model, _ = fit_geo_clusters(clean_sales_table(spark, base_dir), N_CLUSTERS, N_RESTARTS, MAX_ITER, SEED)
-    folder = work_path(spark, "geo_kmeans")
-    model.write().save(os.path.join(folder, "model"))
-    centroids.write.parquet(os.path.join(folder, "centroids"))
-    return {"centroids": os.path.join(folder, "centroids"), "kmeans_model": os.path.join(folder, "model")}
-
-
-def geo_centroids_state(spark: SparkSession, base_dir: str) -> dict[str, str]:
-    """Locations of the fitted k-means model and its renumbered centroid table."""
-    return remembered_state(spark, "geo_kmeans", base_dir, lambda: _fit_centroids(spark, base_dir))
-
 
 def geo_centroids(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The 20 renumbered k-means centroids of the clean sales, fitted and saved once per session.
-
-    The winning Spark ML model is saved beside its centroid table.
-    """
-    return spark.read.parquet(geo_centroids_state(spark, base_dir)["centroids"])
+    """The 20 renumbered k-means centroids of the clean sales, fitted and saved once per session."""
+    return stored(spark, "geo_centroids", base_dir, lambda: fit_geo_clusters(
+        clean_sales_table(spark, base_dir), N_CLUSTERS, N_RESTARTS, MAX_ITER, SEED)[0])
 
 
 def clustered_sales_table(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -147,6 +133,12 @@ def panel_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return stored(spark, "zone_month_panel", base_dir, lambda: monthly_panel(sale_features_table(spark, base_dir)))
 
 
+def panel_cells(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The keys of the feature panel's rows, without computing its features."""
+    sales = clean_sales_table(spark, base_dir).join(split_table(spark, base_dir), "row_id")
+    return sales.select("split", "code_postal", F.year("date_mutation").alias("year"), F.month("date_mutation").alias("month")).distinct()
+
+
 def panel_without_cluster(spark: SparkSession, base_dir: str) -> DataFrame:
     """The feature panel without its k-means cluster column."""
     return panel_table(spark, base_dir).drop("geo_cluster")
@@ -218,7 +210,7 @@ def stratified_split(spark: SparkSession, base_dir: str, test_share: float = 0.2
 
 def expanding_time_folds(spark: SparkSession, base_dir: str, n_splits: int = 5) -> DataFrame:
     """Expanding-window folds over the training panel cells ordered by year, month and postal code."""
-    cells = panel_table(spark, base_dir).where(F.col("split") == "train").select("code_postal", "year", "month")
+    cells = panel_cells(spark, base_dir).where(F.col("split") == "train").select("code_postal", "year", "month")
     return expanding_folds(cells, ("year", "month"), ("code_postal",), n_splits).select(
         F.col("fold").cast("int"), "code_postal", "year", "month", "role"
     )
@@ -230,7 +222,7 @@ def split_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     per_split = sales.groupBy("split").agg(
         F.count("*").alias("sale_rows"), F.min("date_mutation").alias("first_date"), F.max("date_mutation").alias("last_date")
     )
-    cells = panel_table(spark, base_dir).groupBy("split").agg(F.count("*").alias("panel_cells"))
+    cells = panel_cells(spark, base_dir).groupBy("split").agg(F.count("*").alias("panel_cells"))
     parts = per_split.join(cells, "split", "full").select(
         "split", F.coalesce("sale_rows", F.lit(0)).alias("sale_rows"), F.coalesce("panel_cells", F.lit(0)).alias("panel_cells"),
         "first_date", "last_date",

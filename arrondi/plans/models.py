@@ -24,7 +24,7 @@ from arrondi.operators.panel import PANEL_KEYS
 from arrondi.operators.splits import bootstrap_weights as draw_weights
 from arrondi.operators.splits import positions
 from arrondi.plans.cache import remembered_state, stored
-from arrondi.plans.features import forest_panel, geo_centroids, panel_state, panel_table
+from arrondi.plans.features import forest_panel, geo_centroids, panel_cells, panel_state, panel_table
 from arrondi.session import cut_lineage, work_path
 from arrondi.sources.bundles import save_bundle
 
@@ -119,7 +119,7 @@ def fit_regression_tree(spark: SparkSession, base_dir: str, max_depth: int = 3)
 
 def bootstrap_weights(spark: SparkSession, base_dir: str, n_trees: int = 200, seed: int = 42) -> DataFrame:
     """Per tree, the draw count of each training cell in a bootstrap sample (drawn cells only)."""
-    cells = positions(train_cells(spark, base_dir).select(*KEYS), ("year", "month"), ("code_postal",))
+    cells = positions(panel_cells(spark, base_dir).where(F.col("split") == "train"), ("year", "month"), ("code_postal",))
     return draw_weights(cells, n_trees, seed).select(
         F.col("tree").cast("int"), "code_postal", "year", "month", F.col("weight").cast("int")
     )

@@ -28,7 +28,7 @@ from arrondi.operators.profiling import null_counts as count_nulls
 from arrondi.operators.profiling import profile
 from arrondi.operators.quantiles import approx_group_quantiles, group_quantiles
 from arrondi.plans.cache import stored
-from arrondi.session import cut_lineage, work_path
+from arrondi.session import cut_lineage, spread_if_small, work_path
 from arrondi.sources.tables import read_csv_extracts, read_sales_extracts, read_table, write_table
 
 # Columns that must all be present for a sale to be kept.
@@ -111,7 +111,7 @@ def priced_sales_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def clean_sales_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean sales, written once per session to the shared checkpoint folder."""
-    return stored(spark, "clean_sales", base_dir, lambda: fence_sales(priced_sales_table(spark, base_dir)))
+    return stored(spark, "clean_sales", base_dir, lambda: fence_sales(spread_if_small(priced_sales_table(spark, base_dir))))
 
 
 def clean_sales(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -14,6 +14,8 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 DEFAULT_BROADCAST_ROWS = 2_000_000
 # Byte limit of the same.
 DEFAULT_BROADCAST_BYTES = 128 << 20
+# Rows a core under which a table is dealt to all cores before costly work on each row.
+SMALL_ROWS_PER_CORE = 200_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -79,3 +81,10 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, ma
     if rows <= max_rows and bytes_at_most(df, rows, max_bytes):
         return F.broadcast(df)
     return df
+
+
+def spread_if_small(df: DataFrame) -> DataFrame:
+    """Deal the rows of a small stored table evenly to all cores; a large one has enough partitions already."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    small = df.limit(cores * SMALL_ROWS_PER_CORE + 1).count() <= cores * SMALL_ROWS_PER_CORE
+    return df.repartition(cores) if small else df
