@@ -12,8 +12,8 @@ distance is within range. The point side is never shuffled.
 
 The nearest-site search works on small cubes instead of points: each cube that holds
 points gets a list of sites that provably includes the ``k`` nearest ones of any point
-in it. Only cubes without enough sites around them search again with a radius four times
-larger. The points are then read once, each measuring the sites of its cube.
+in it. Only cubes without enough sites around them search again with a much
+larger radius. The points are then read once, each measuring the sites of its cube.
 """
 
 from __future__ import annotations
@@ -33,6 +33,8 @@ MAX_RADIUS_KM = math.pi * EARTH_RADIUS_KM
 _CELL_SLACK = 1e-9
 # Cubes of the nearest-site search along its first radius.
 CUBES_PER_RADIUS = 4
+# Growth of the radius for cubes that have too few sites around them.
+WIDENING = 16
 
 
 def _unit_xyz(lat: Column, lon: Column) -> tuple[Column, Column, Column]:
@@ -192,7 +194,7 @@ def cube_candidates(located: DataFrame, sites: DataFrame, k: int, start_km: floa
         waiting = found.where(~F.col("__done")).select(*cube, F.col("__lat").alias(lat), F.col("__lon").alias(lon))
         if last or waiting.isEmpty():
             return settled
-        radius *= 4
+        radius *= WIDENING
 
 
 def nearest_site(points: DataFrame, sites: DataFrame, **kwargs) -> DataFrame:

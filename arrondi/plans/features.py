@@ -83,7 +83,7 @@ def chronological_split(spark: SparkSession, base_dir: str) -> DataFrame:
     return split_table(spark, base_dir)
 
 
-def _sales_with_split(spark: SparkSession, base_dir: str) -> DataFrame:
+def sales_with_split(spark: SparkSession, base_dir: str) -> DataFrame:
     return (
         clean_sales_table(spark, base_dir)
         .join(enriched_sales_table(spark, base_dir), "row_id")
@@ -93,7 +93,7 @@ def _sales_with_split(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def station_statistics_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return stored(spark, "station_statistics", base_dir, lambda: group_stats(
-        _sales_with_split(spark, base_dir).where(F.col("split") == "train")
+        sales_with_split(spark, base_dir).where(F.col("split") == "train")
     ))
 
 
@@ -104,7 +104,7 @@ def station_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def station_relative_table(spark: SparkSession, base_dir: str) -> DataFrame:
     def build() -> DataFrame:
-        rows = _sales_with_split(spark, base_dir).select(
+        rows = sales_with_split(spark, base_dir).select(
             "row_id", "split", "nearest_metro_station", "surface_reelle_bati", "nombre_pieces_principales"
         )
         filled = fill_from_train_mean(attach_group_stats(rows, station_statistics_table(spark, base_dir)))
