@@ -6,8 +6,10 @@ import math
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 
+from arrondi.operators import clustering
 from arrondi.plans import features, saved_models, sales
 
 
@@ -59,3 +61,28 @@ def test_kmeans_result_is_a_fixed_point(spark, base):
     means = joined.groupby("geo_cluster")[["longitude", "latitude"]].mean()
     for cid, row in means.iterrows():
         assert np.allclose(row.to_numpy(), cents[cid], atol=1e-9)
+
+
+def test_kmeans_rests_without_a_pass_for_every_move(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "MAX_CELLS", 500)
+    xy = np.random.default_rng(7).uniform(0, 1, (20_000, 2))
+    points = spark.createDataFrame(pd.DataFrame(xy, columns=["longitude", "latitude"]))
+    spark.sparkContext.setJobGroup("kmeans", "fit clusters")
+    try:
+        centroids, inertia = clustering.fit_geo_clusters(points, k=12, n_init=2)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("kmeans")) < 60
+    centres = centroids.toPandas()[["longitude", "latitude"]].to_numpy()
+    distance = ((xy[:, None] - centres) ** 2).sum(axis=2)
+    own = distance.argmin(axis=1)
+    means = np.stack([xy[own == k].mean(axis=0) for k in range(12)])
+    assert np.abs(means - centres).max() < 1e-10
+    assert abs(distance.min(axis=1).sum() - inertia) < 1e-8
+
+
+def test_kmeans_with_fewer_positions_than_clusters(spark):
+    points = spark.createDataFrame([(2.0, 48.0)] * 5 + [(3.0, 48.0), (None, 48.0)], "longitude double, latitude double")
+    centroids, inertia = clustering.fit_geo_clusters(points, k=4, n_init=2)
+    assert {(r["longitude"], r["latitude"]) for r in centroids.collect()} == {(2.0, 48.0), (3.0, 48.0)}
+    assert inertia == 0
