@@ -1,7 +1,8 @@
 """Structured Streaming jobs over published sale extracts.
 
 Extracts arrive as Parquet files in a landing folder; the stream reads them with the
-declared line schema, one file per micro-batch, in arrival order. Every job keeps
+declared line schema, in arrival order. An extract may have any number of files; a
+micro-batch takes up to ``FILES_PER_BATCH`` of them, which tasks share. Every job keeps
 its progress in a checkpoint location, so a stopped job resumes where it stopped:
 
 * ``ingest_apartment_sales`` appends apartment sales with their unit price to a
@@ -31,13 +32,16 @@ from arrondi.operators.cleaning import filter_sales, replace_value
 from arrondi.operators.geo import nearest_sites
 from arrondi.sources.schemas import LINE_IDENTITY, MUTATIONS
 
+# Files of a micro-batch. Each batch of an upsert writes the line table anew, so batches are few and large.
+FILES_PER_BATCH = 200
+
 INGEST_COLUMNS = (
     "row_id", "id_mutation", "date_mutation", "code_postal", "valeur_fonciere", "surface_reelle_bati",
     "nombre_pieces_principales", "longitude", "latitude", "price_per_sqrtm", "extract_year", "loaded_at",
 )
 
 
-def extract_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
+def extract_stream(spark: SparkSession, landing: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Sale lines of the extracts landing in ``landing``, read with the declared schema."""
     stream = (
         spark.readStream.schema(MUTATIONS).option("maxFilesPerTrigger", files_per_batch).parquet(landing)

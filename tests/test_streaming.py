@@ -69,3 +69,13 @@ def test_zone_month_activity_counts_late_lines(spark):
     row = jobs.activity_table(spark, table).where(F.col("year") == 2021).first()
     assert (row["line_count"], row["priced_count"]) == (3, 2)
     assert row["mean_price_per_sqrtm"] == (2500.0 + 2000.0) / 2
+
+
+def test_one_batch_takes_all_files_of_an_extract(spark):
+    root = tempfile.mkdtemp(prefix="arrondi-stream-")
+    landing, table, ckpt = (os.path.join(root, p) for p in ("landing", "table", "ckpt"))
+    spark.createDataFrame([_line(k, 2021) for k in range(6)], MUTATIONS).repartition(3, "row_id").write.parquet(landing)
+    assert len(glob.glob(os.path.join(landing, "part-*.parquet"))) > 1
+    jobs.merge_republished_lines(spark, landing, table, ckpt)
+    assert os.listdir(table) == ["version=000000000000"]
+    assert jobs.latest_version(spark, table).count() == 6
