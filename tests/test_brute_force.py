@@ -63,16 +63,18 @@ def test_kmeans_result_is_a_fixed_point(spark, base):
         assert np.allclose(row.to_numpy(), cents[cid], atol=1e-9)
 
 
-def test_kmeans_rests_without_a_pass_for_every_move(spark, monkeypatch):
+@pytest.mark.parametrize("singles", [200_000, 2_000])
+def test_kmeans_rests_without_a_pass_for_every_move(spark, monkeypatch, singles):
+    monkeypatch.setattr(clustering, "MAX_SINGLE", singles, raising=False)
     monkeypatch.setattr(clustering, "MAX_CELLS", 500)
     xy = np.random.default_rng(7).uniform(0, 1, (20_000, 2))
     points = spark.createDataFrame(pd.DataFrame(xy, columns=["longitude", "latitude"]))
-    spark.sparkContext.setJobGroup("kmeans", "fit clusters")
+    spark.sparkContext.setJobGroup(f"kmeans-{singles}", "fit clusters")
     try:
         centroids, inertia = clustering.fit_geo_clusters(points, k=12, n_init=2)
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
-    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("kmeans")) < 60
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"kmeans-{singles}")) < (60 if singles > len(xy) else 150)
     centres = centroids.toPandas()[["longitude", "latitude"]].to_numpy()
     distance = ((xy[:, None] - centres) ** 2).sum(axis=2)
     own = distance.argmin(axis=1)
