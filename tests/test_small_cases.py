@@ -67,6 +67,15 @@ def test_distances(spark):
     assert planar == pytest.approx(111.0)
 
 
+def test_distance_computes_each_term_once(spark):
+    rows = spark.createDataFrame([(0.0, 0.0, 0.0, 180.0), (90.0, 0.0, -90.0, 0.0), (48.0, 2.0, None, 2.0)], "a double, b double, c double, d double")
+    found = rows.select(C.haversine_km("a", "b", "c", "d").alias("km"))
+    half = math.pi * C.EARTH_RADIUS_KM
+    assert [r["km"] for r in found.collect()] == [pytest.approx(half), pytest.approx(half), None]
+    assert found._jdf.queryExecution().analyzed().toString().upper().count("ASIN(") == 1
+    assert found._jdf.queryExecution().analyzed().toString().upper().replace("ASIN(", "").count("SIN(") == 2
+
+
 def test_surface_bands_and_rounding(spark):
     df = spark.createDataFrame([(9.0,), (9.5,), (40.0,), (40.1,), (80.0,), (81.0,)], "a double")
     assert [r[0] for r in df.select(C.bucketize("a")).collect()] == [None, "small", "small", "medium", "medium", "large"]
