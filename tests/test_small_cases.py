@@ -48,6 +48,17 @@ def test_bracket_path_on_a_large_skewed_group(spark):
     assert got[1] == 3.0
 
 
+@pytest.mark.parametrize("direct_limit", [1_000_000, 3])
+def test_medians_of_several_columns_deal_rows_whole(spark, direct_limit):
+    rows = [("a", 1.0, 5.0, None), ("a", 3.0, None, None), ("a", 8.0, 6.0, None), (None, 2.0, 4.0, 7.0), (None, 4.0, 4.0, None)]
+    df = spark.createDataFrame(rows, "k string, x double, y double, z double")
+    found = quantiles.group_medians(df, ["x", "y", "z"], ["k"], direct_limit=direct_limit)
+    assert {tuple(r) for r in found.collect()} == {("a", 3.0, 5.5, None), (None, 3.0, 4.0, 7.0)}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    dealt = plan.split("RepartitionByExpression")[1:]
+    assert dealt and not any("Generate" in below.split("LogicalRDD")[0] for below in dealt)
+
+
 def test_calendar_and_day_count(spark):
     df = spark.createDataFrame([(dt.date(2024, 1, 1),), (dt.date(2024, 1, 7),)], "d date")
     out = df.select(C.day_of_week("d").alias("dow"), F.datediff("d", F.lit("2024-01-01")).alias("days"))
