@@ -1,4 +1,4 @@
-"""Sales keep their place while features are added to them."""
+"""Sales keep their place while features are added to them, and few rows still use all cores."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import datetime as dt
 import re
 
 from arrondi.operators.clustering import assign_clusters
+from arrondi.operators.forests import score_forests
 from arrondi.plans.spatial import enrich_sales_frame
 
 SALE = "row_id long, date_mutation date, surface_reelle_bati double, nombre_pieces_principales double, longitude double, latitude double"
@@ -27,3 +28,12 @@ def test_nearest_centroid_takes_the_lowest_id_on_a_tie(spark):
     centroids = spark.createDataFrame([(4, 1.0, 0.0), (2, -1.0, 0.0)], "geo_cluster int, longitude double, latitude double")
     found = {r["id"]: (r["geo_cluster"], r["distance_sq"]) for r in assign_clusters(points, centroids).collect()}
     assert found == {1: (2, 1.0), 2: (4, 1.0), 3: (None, None)}
+
+
+def test_few_rows_walk_their_trees_on_all_cores(spark):
+    cells = spark.createDataFrame([(k, float(k)) for k in range(40)], "k int, a double").coalesce(1)
+    nodes = spark.createDataFrame([(1, 0, 0, 1, 2, "a", 19.0, 0.0), (1, 0, 1, None, None, None, None, 5.0), (1, 0, 2, None, None, None, None, 7.0)],
+                                  "model_id long, tree int, node long, left_child long, right_child long, feature string, threshold double, value double")
+    scored = score_forests(cells, nodes, ["a"], ["k"])
+    assert scored.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert {r["k"]: r["predicted"] for r in scored.collect()} == {k: 5.0 if k <= 19 else 7.0 for k in range(40)}
